@@ -18,3 +18,8 @@ def round_half_away(col: Column | str, digits: int) -> Column:
 
 
 ROUND_HALF_AWAY_SQL = "sign({x}) * floor(abs({x}) * {scale} + 0.5 + 1e-9) / {scale}"
+
+
+def round_half_away_sql(expr: str, digits: int) -> str:
+    """The same rounding as SQL text, for reference queries in other engines."""
+    return ROUND_HALF_AWAY_SQL.format(x=f"({expr})", scale=f"{10**digits}.0")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastery.operators import reports, trend, variance, views
+from mastery.functions.rounding import round_half_away_sql
 from mastery.operators.quality import data_quality_checks as quality_checks
 from mastery.plans.context import Tables
 
@@ -182,3 +183,258 @@ def learner_report_of(fact: DataFrame, dim_topic: DataFrame, as_of=None, exam_da
 def learner_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return learner_report_of(t.fact_answer, t.dim_topic)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over tables registered as
+# views under their names, with the default as_of 2026-04-01 00:00 UTC. Tests compare each job
+# with its statement.
+
+_R = round_half_away_sql
+_AS_OF = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+
+TOPIC_PERF_30D_SQL = f"""
+WITH s AS (
+  SELECT user_id_hash, topic_id, count(*) AS n_attempt,
+         count(*) FILTER (WHERE is_correct) AS n_correct,
+         avg(time_sec) AS mean_time_sec, stddev_samp(time_sec) AS sd_time_sec
+  FROM fact_answer
+  WHERE answered_at >= {_AS_OF} - INTERVAL 30 DAY AND NOT time_outlier_flag
+  GROUP BY user_id_hash, topic_id)
+SELECT s.user_id_hash, s.topic_id, d.major_category, d.minor_category, d.weight, d.target_pass_rate,
+       s.n_attempt, s.n_correct, s.n_correct / s.n_attempt AS accuracy, s.mean_time_sec,
+       s.sd_time_sec, CASE WHEN s.mean_time_sec <> 0 THEN s.sd_time_sec / s.mean_time_sec END AS cv_time
+FROM s JOIN dim_topic d ON s.topic_id = d.topic_id
+"""
+
+EXPECTED_SCORE_SQL = f"""
+WITH perf AS ({TOPIC_PERF_30D_SQL}),
+a AS (
+  SELECT user_id_hash, sum(accuracy * weight) AS aw, sum(weight) AS w,
+         sum(CASE WHEN accuracy >= target_pass_rate THEN weight ELSE 0 END) AS pw,
+         sum(n_attempt) AS n
+  FROM perf GROUP BY user_id_hash)
+SELECT user_id_hash,
+       CASE WHEN w <> 0 THEN {_R('100 * aw / w', 1)} END AS expected_score,
+       CASE WHEN w <> 0 THEN {_R('100 * pw / w', 1)} END AS topic_pass_coverage_pct,
+       CAST(n AS BIGINT) AS total_attempts_30d
+FROM a
+"""
+
+WEAK_TOPICS_SQL = f"""
+WITH perf AS ({TOPIC_PERF_30D_SQL})
+SELECT user_id_hash, topic_id, major_category, minor_category, n_attempt,
+       {_R('accuracy', 3)} AS accuracy, {_R('mean_time_sec', 1)} AS mean_time_sec,
+       {_R('sd_time_sec', 1)} AS sd_time_sec, {_R('cv_time', 3)} AS cv_time,
+       coalesce(accuracy >= target_pass_rate AND cv_time > 0.5, false) AS unstable_flag
+FROM perf WHERE n_attempt >= 5
+"""
+
+WEEKLY_SCORE_SQL = f"""
+WITH a AS (
+  SELECT f.user_id_hash, CAST(date_trunc('week', f.date_id) AS DATE) AS week_start,
+         sum(CASE WHEN f.is_correct THEN d.weight ELSE 0 END) AS cw, sum(d.weight) AS w,
+         count(*) AS n_attempt
+  FROM fact_answer f JOIN dim_topic d ON f.topic_id = d.topic_id
+  WHERE NOT f.time_outlier_flag
+  GROUP BY 1, 2)
+SELECT user_id_hash, week_start,
+       CASE WHEN w <> 0 THEN {_R('100 * cw / w', 1)} END AS weekly_expected_score, n_attempt
+FROM a
+"""
+
+WITH_TOPICS_SQL = """
+SELECT f.*, d.major_category, d.minor_category, d.weight, d.target_pass_rate
+FROM fact_answer f JOIN dim_topic d ON f.topic_id = d.topic_id
+"""
+
+CLEAN_ANSWERS_SQL = """
+SELECT answer_id, user_id_hash, topic_id, time_sec, is_correct
+FROM fact_answer WHERE NOT time_outlier_flag
+"""
+
+ACCURACY_CV_POINTS_SQL = f"""
+WITH perf AS ({TOPIC_PERF_30D_SQL})
+SELECT user_id_hash, topic_id, accuracy, cv_time, n_attempt,
+       accuracy >= target_pass_rate AS meets_target, accuracy >= 0.7 AS meets_070,
+       coalesce(cv_time > 0.5, false) AS cv_over_050
+FROM perf
+"""
+
+FILTER_SCOPE_SQL = f"""
+SELECT f.* FROM fact_answer f
+WHERE f.answered_at >= {_AS_OF} - INTERVAL 7 DAY
+  AND f.topic_id IN (SELECT topic_id FROM dim_topic WHERE major_category = 'Testing')
+"""
+
+RANK_TOPIC_PERF_SQL = f"""
+WITH perf AS ({TOPIC_PERF_30D_SQL})
+SELECT user_id_hash, topic_id, n_attempt, accuracy, mean_time_sec, cv_time,
+       row_number() OVER (PARTITION BY user_id_hash ORDER BY cv_time DESC NULLS LAST, topic_id) AS rank
+FROM perf
+"""
+
+UNSTABLE_TOPICS_SQL = f"""
+WITH weak AS ({WEAK_TOPICS_SQL})
+SELECT user_id_hash, topic_id, major_category, minor_category, n_attempt, accuracy, cv_time,
+       row_number() OVER (PARTITION BY user_id_hash ORDER BY cv_time DESC NULLS LAST, topic_id) AS rank
+FROM weak WHERE unstable_flag
+"""
+
+TOP_WEAK_TOPICS_SQL = f"""
+WITH weak AS ({WEAK_TOPICS_SQL}),
+r AS (SELECT user_id_hash, topic_id, n_attempt, accuracy, cv_time, unstable_flag,
+             row_number() OVER (PARTITION BY user_id_hash ORDER BY cv_time DESC NULLS LAST, topic_id) AS rank
+      FROM weak)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+DAILY_ATTEMPTS_SQL = """
+SELECT user_id_hash, date_id, count(*) AS n_attempt FROM fact_answer GROUP BY user_id_hash, date_id
+"""
+
+CUMULATIVE_ATTEMPTS_SQL = f"""
+WITH d AS ({DAILY_ATTEMPTS_SQL})
+SELECT user_id_hash, date_id, n_attempt,
+       CAST(sum(n_attempt) OVER (PARTITION BY user_id_hash ORDER BY date_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_attempts
+FROM d
+"""
+
+SHAKYO_TREND_SQL = """
+SELECT user_id_hash, date_id, count(*) AS n_drills,
+       CAST(sum(repetition_count) AS BIGINT) AS total_repetitions,
+       CAST(sum(duration_sec) AS BIGINT) AS total_duration_sec
+FROM fact_shakyo GROUP BY user_id_hash, date_id
+"""
+
+SHAKYO_VS_CV_SQL = f"""
+WITH perf AS ({TOPIC_PERF_30D_SQL}),
+d AS (SELECT user_id_hash, topic_id, count(*) AS n_drills, sum(repetition_count) AS reps
+      FROM fact_shakyo WHERE executed_at >= {_AS_OF} - INTERVAL 30 DAY
+      GROUP BY user_id_hash, topic_id)
+SELECT p.user_id_hash, p.topic_id, p.n_attempt, p.accuracy, p.cv_time,
+       CAST(coalesce(d.n_drills, 0) AS BIGINT) AS n_drills,
+       CAST(coalesce(d.reps, 0) AS BIGINT) AS drill_repetitions
+FROM perf p LEFT JOIN d ON p.user_id_hash = d.user_id_hash AND p.topic_id = d.topic_id
+"""
+
+ACCURACY_BY_CONFIDENCE_SQL = """
+SELECT user_id_hash, confidence, count(*) AS n_attempt, count(*) FILTER (WHERE is_correct) AS n_correct,
+       count(*) FILTER (WHERE is_correct) / count(*) AS accuracy, avg(time_sec) AS mean_time_sec
+FROM fact_answer WHERE NOT time_outlier_flag GROUP BY user_id_hash, confidence
+"""
+
+IQR_TRIM_SQL = f"""
+WITH c AS ({CLEAN_ANSWERS_SQL}),
+q AS (SELECT user_id_hash, topic_id, quantile_cont(time_sec, 0.25) AS q1, quantile_cont(time_sec, 0.75) AS q3
+      FROM c GROUP BY user_id_hash, topic_id)
+SELECT c.* FROM c JOIN q ON c.user_id_hash = q.user_id_hash AND c.topic_id = q.topic_id
+WHERE c.time_sec BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+ANOVA_SAMPLE_SQL = f"""
+WITH t AS ({IQR_TRIM_SQL}),
+g AS (SELECT user_id_hash, topic_id FROM t GROUP BY user_id_hash, topic_id HAVING count(*) >= 5),
+u AS (SELECT user_id_hash FROM g GROUP BY user_id_hash HAVING count(*) >= 2)
+SELECT t.* FROM t
+WHERE EXISTS (SELECT 1 FROM g JOIN u ON g.user_id_hash = u.user_id_hash
+              WHERE g.user_id_hash = t.user_id_hash AND g.topic_id = t.topic_id)
+"""
+
+CV_RANKING_SQL = f"""
+WITH s AS ({ANOVA_SAMPLE_SQL}),
+g AS (SELECT user_id_hash, topic_id, count(*) AS n, avg(time_sec) AS m, stddev_samp(time_sec) AS sd
+      FROM s GROUP BY user_id_hash, topic_id),
+r AS (SELECT user_id_hash, topic_id, n, {_R('m', 1)} AS mean_sec, {_R('sd', 1)} AS sd_sec,
+             CASE WHEN m <> 0 THEN {_R('sd / m', 3)} END AS cv FROM g)
+SELECT *, row_number() OVER (PARTITION BY user_id_hash ORDER BY cv DESC NULLS LAST, topic_id) AS rank FROM r
+"""
+
+ONE_WAY_ANOVA_STATS_SQL = f"""
+WITH s AS ({ANOVA_SAMPLE_SQL}),
+g AS (SELECT user_id_hash, topic_id, count(*) AS n, avg(time_sec) AS m, var_samp(time_sec) AS v
+      FROM s GROUP BY user_id_hash, topic_id),
+gm AS (SELECT *, sum(n * m) OVER (PARTITION BY user_id_hash) / sum(n) OVER (PARTITION BY user_id_hash) AS grand FROM g)
+SELECT user_id_hash, count(*) AS n_groups, CAST(sum(n) AS BIGINT) AS n_total,
+       sum(n * (m - grand) * (m - grand)) AS ssb, sum((n - 1) * v) AS ssw
+FROM gm GROUP BY user_id_hash
+"""
+
+WEEKLY_SERIES_SQL = f"""
+WITH w AS ({WEEKLY_SCORE_SQL})
+SELECT user_id_hash, week_start, weekly_expected_score, n_attempt,
+       row_number() OVER (PARTITION BY user_id_hash ORDER BY week_start) AS week_index
+FROM w WHERE n_attempt >= 5
+"""
+
+ELAPSED_WEEKS_SQL = f"""
+WITH s AS ({WEEKLY_SERIES_SQL})
+SELECT user_id_hash, week_start, weekly_expected_score,
+       CAST(date_diff('day', min(week_start) OVER (PARTITION BY user_id_hash), week_start) / 7 AS BIGINT) AS elapsed_weeks
+FROM s
+"""
+
+LOG_LEARNING_CURVE_SQL = f"""
+WITH e AS ({ELAPSED_WEEKS_SQL}),
+a AS (SELECT user_id_hash, count(*) AS n,
+             regr_sxx(weekly_expected_score, ln(1 + elapsed_weeks)) AS sxx,
+             regr_syy(weekly_expected_score, ln(1 + elapsed_weeks)) AS syy,
+             regr_sxy(weekly_expected_score, ln(1 + elapsed_weeks)) AS sxy,
+             avg(ln(1 + elapsed_weeks)) AS mx, avg(weekly_expected_score) AS my
+      FROM e GROUP BY user_id_hash)
+SELECT user_id_hash, n AS n_weeks, sxy / sxx AS slope, my - sxy / sxx * mx AS intercept,
+       CASE WHEN syy <> 0 THEN sxy * sxy / (sxx * syy) END AS r2
+FROM a WHERE n >= 3
+"""
+
+
+def _histogram_sql(values: str) -> str:
+    return f"""
+WITH v AS ({values}),
+r AS (SELECT user_id_hash,
+             CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+      FROM v GROUP BY user_id_hash),
+b AS (SELECT v.user_id_hash, least(30, 1 + CAST(floor(30 * (v.v - r.lo) / (r.hi - r.lo)) AS BIGINT)) AS bin,
+             count(*) AS n
+      FROM v JOIN r ON v.user_id_hash = r.user_id_hash GROUP BY 1, 2),
+grid AS (SELECT r.user_id_hash, r.lo, r.hi, CAST(g.bin AS BIGINT) AS bin
+         FROM r CROSS JOIN generate_series(1, 30) AS g(bin))
+SELECT grid.user_id_hash, grid.bin,
+       grid.lo + (grid.bin - 1) * (grid.hi - grid.lo) / 30 AS bin_low,
+       grid.lo + grid.bin * (grid.hi - grid.lo) / 30 AS bin_high,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS n
+FROM grid LEFT JOIN b ON grid.user_id_hash = b.user_id_hash AND grid.bin = b.bin
+"""
+
+
+TIME_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT user_id_hash, CAST(time_sec AS DOUBLE) AS v FROM fact_answer WHERE NOT time_outlier_flag"
+)
+LOG_TIME_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT user_id_hash, ln(time_sec) AS v FROM fact_answer WHERE NOT time_outlier_flag AND time_sec > 0"
+)
+
+
+def _quality_sql(table: str, not_null: tuple[str, ...]) -> str:
+    parts = [f"SELECT 'null:{c}' AS check_name, count(*) FILTER (WHERE {c} IS NULL) AS failing_rows FROM {table}"
+             for c in not_null]
+    parts += [
+        f"SELECT 'duplicate:answer_id', count(*) - count(DISTINCT answer_id) FROM {table}",
+        f"SELECT 'unknown:topic_id', count(*) FILTER (WHERE topic_id IS NULL OR topic_id NOT IN (SELECT topic_id FROM dim_topic)) FROM {table}",
+        f"SELECT 'range:time_sec', count(*) FILTER (WHERE time_sec < 0 OR time_sec > 7200) FROM {table}",
+        f"SELECT 'range:confidence', count(*) FILTER (WHERE confidence IS NOT NULL AND confidence NOT BETWEEN 1 AND 5) FROM {table}",
+        f"SELECT 'accepted:device', count(*) FILTER (WHERE device IS NOT NULL AND device NOT IN ('line_inapp', 'external_browser')) FROM {table}",
+    ]
+    body = "\nUNION ALL ".join(parts)
+    return f"""SELECT '{table}' AS table_name, c.check_name, CAST(c.failing_rows AS BIGINT) AS failing_rows,
+       (SELECT count(*) FROM {table}) AS total_rows
+FROM ({body}) AS c"""
+
+
+DATA_QUALITY_CHECKS_SQL = (
+    _quality_sql("answer_log", ("answer_id", "user_id_hash", "question_id", "topic_id", "answered_at", "is_correct", "time_sec"))
+    + "\nUNION ALL\n"
+    + _quality_sql("fact_answer", ("answer_id", "user_id_hash", "question_id", "topic_id", "answered_at", "date_id",
+                                   "is_correct", "time_sec", "time_outlier_flag"))
+)

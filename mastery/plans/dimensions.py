@@ -45,3 +45,42 @@ def fill_dim_user(spark: SparkSession, root: str) -> DataFrame:
     """Learners seen in either raw log, written insert-only to the learner dimension."""
     t = Tables(spark, root)
     return _write_and_read(spark, dims.fill_dim_user(t.answer_log, t.shakyo_log), "fill_dim_user", "dim_user")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over tables registered as views under their
+# names. Tests compare each job with it.
+
+LOAD_TOPICS_SQL = """
+SELECT topic_id, major_category, minor_category, CAST(weight AS DOUBLE) AS weight,
+       CAST(target_pass_rate AS DOUBLE) AS target_pass_rate
+FROM topic_release
+"""
+
+UPSERT_DIM_TOPIC_SQL = """
+SELECT * FROM dim_topic WHERE topic_id NOT IN (SELECT topic_id FROM topic_release)
+UNION ALL
+SELECT topic_id, major_category, minor_category, weight, target_pass_rate FROM topic_release
+"""
+
+MERGE_DIM_DATE_SQL = """
+WITH cal AS (
+  SELECT CAST(d AS DATE) AS date_id FROM generate_series(DATE '2025-01-01', DATE '2026-12-31', INTERVAL 1 DAY) AS g(d))
+SELECT * FROM dim_date
+UNION ALL
+SELECT date_id, CAST(weekofyear(date_id) AS BIGINT), CAST(dayofweek(date_id) + 1 AS BIGINT),
+       dayofweek(date_id) IN (0, 6), CAST(date_diff('day', date_id, DATE '2026-07-31') AS BIGINT)
+FROM cal WHERE date_id NOT IN (SELECT date_id FROM dim_date)
+"""
+
+DAYS_UNTIL_EXAM_SQL = f"""
+SELECT date_id, days_until_exam FROM ({MERGE_DIM_DATE_SQL}) WHERE date_id = DATE '2026-04-01'
+"""
+
+FILL_DIM_USER_SQL = """
+SELECT user_id_hash, CAST(NULL AS VARCHAR) AS display_name, CAST(NULL AS DATE) AS target_exam_date,
+       min(seen) AS created_at
+FROM (SELECT user_id_hash, coalesce(ingested_at, answered_at) AS seen FROM answer_log
+      UNION ALL
+      SELECT user_id_hash, coalesce(ingested_at, executed_at) FROM shakyo_log)
+GROUP BY user_id_hash
+"""

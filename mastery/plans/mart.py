@@ -172,3 +172,127 @@ def backfill_mart(spark: SparkSession, root: str) -> DataFrame:
 def preview_raw(spark: SparkSession, root: str) -> DataFrame:
     """The first rows of the raw answer log in a stable order, as a load check."""
     return ops.preview_raw(Tables(spark, root).answer_log, n=5)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over tables registered as views under their
+# names, with as_of 2026-04-01 00:00 UTC and a 7-day lookback. Tests compare each job with it.
+
+_LOOKBACK_START = "DATE '2026-03-25'"
+_ANSWER_ORDER = (
+    "ingested_at DESC NULLS LAST, answered_at DESC NULLS LAST, time_sec DESC NULLS LAST, "
+    "is_correct DESC NULLS LAST, confidence DESC NULLS LAST, device DESC NULLS LAST, "
+    "session_id DESC NULLS LAST, question_id DESC NULLS LAST, user_id_hash DESC NULLS LAST, "
+    "topic_id DESC NULLS LAST"
+)
+_SHAKYO_ORDER = (
+    "ingested_at DESC NULLS LAST, executed_at DESC NULLS LAST, repetition_count DESC NULLS LAST, "
+    "duration_sec DESC NULLS LAST, target_type DESC NULLS LAST, target_ref DESC NULLS LAST, "
+    "topic_id DESC NULLS LAST, user_id_hash DESC NULLS LAST"
+)
+_FACT_COLS = ", ".join(ANSWER_FACT_COLUMNS)
+_SHAKYO_COLS = ", ".join(ops.SHAKYO_FACT_COLUMNS)
+
+LOOKBACK_SQL = f"""
+SELECT *, CAST(timezone('UTC', answered_at) AS DATE) AS date_id FROM answer_log
+WHERE CAST(timezone('UTC', answered_at) AS DATE) >= {_LOOKBACK_START}
+"""
+
+DEDUP_LATEST_ANSWERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY answer_id ORDER BY {_ANSWER_ORDER}) AS rn FROM answer_log)
+WHERE rn = 1
+"""
+
+DEDUP_LATEST_SHAKYO_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY shakyo_id ORDER BY {_SHAKYO_ORDER}) AS rn FROM shakyo_log)
+WHERE rn = 1
+"""
+
+IQR_FENCES_SQL = """
+WITH q AS (SELECT user_id_hash, topic_id, count(*) AS n_rows,
+                  CAST(quantile_disc(time_sec, 0.25) AS BIGINT) AS q1,
+                  CAST(quantile_disc(time_sec, 0.75) AS BIGINT) AS q3
+           FROM answer_log GROUP BY user_id_hash, topic_id)
+SELECT *, CAST(q1 - 1.5 * (q3 - q1) AS DOUBLE) AS lower_fence, CAST(q3 + 1.5 * (q3 - q1) AS DOUBLE) AS upper_fence
+FROM q
+"""
+
+FENCES_MIN_COUNT_SQL = f"""
+WITH own AS ({IQR_FENCES_SQL}),
+t AS (SELECT topic_id, CAST(quantile_disc(time_sec, 0.25) AS BIGINT) AS tq1,
+             CAST(quantile_disc(time_sec, 0.75) AS BIGINT) AS tq3
+      FROM answer_log GROUP BY topic_id),
+m AS (SELECT own.user_id_hash, own.topic_id, own.n_rows,
+             CASE WHEN own.n_rows >= 10 THEN own.q1 ELSE t.tq1 END AS q1,
+             CASE WHEN own.n_rows >= 10 THEN own.q3 ELSE t.tq3 END AS q3,
+             CASE WHEN own.n_rows >= 10 THEN 'own' ELSE 'topic' END AS fence_source
+      FROM own LEFT JOIN t ON own.topic_id = t.topic_id)
+SELECT user_id_hash, topic_id, n_rows, q1, q3, CAST(q1 - 1.5 * (q3 - q1) AS DOUBLE) AS lower_fence,
+       CAST(q3 + 1.5 * (q3 - q1) AS DOUBLE) AS upper_fence, fence_source
+FROM m
+"""
+
+
+def _flag_sql(rows_sql: str) -> str:
+    return f"""
+WITH lb AS ({rows_sql}),
+d AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY answer_id ORDER BY {_ANSWER_ORDER}) AS rn FROM lb)
+      WHERE rn = 1),
+f AS ({IQR_FENCES_SQL})
+SELECT d.answer_id, d.user_id_hash, d.question_id, d.topic_id, d.answered_at, d.date_id, d.is_correct,
+       d.time_sec,
+       coalesce(d.time_sec < f.q1 - 1.5 * (f.q3 - f.q1) OR d.time_sec > f.q3 + 1.5 * (f.q3 - f.q1), false)
+         AS time_outlier_flag,
+       d.confidence, d.device, d.session_id
+FROM d LEFT JOIN f ON d.user_id_hash = f.user_id_hash AND d.topic_id = f.topic_id
+"""
+
+
+FLAG_OUTLIERS_SQL = _flag_sql(LOOKBACK_SQL)
+
+BACKFILL_MART_SQL = _flag_sql(
+    "SELECT *, CAST(timezone('UTC', answered_at) AS DATE) AS date_id FROM answer_log"
+)
+
+MERGE_FACT_ANSWER_SQL = f"""
+WITH s AS ({FLAG_OUTLIERS_SQL})
+SELECT coalesce(t.answer_id, s.answer_id) AS answer_id,
+       CASE WHEN t.answer_id IS NOT NULL THEN t.user_id_hash ELSE s.user_id_hash END AS user_id_hash,
+       CASE WHEN t.answer_id IS NOT NULL THEN t.question_id ELSE s.question_id END AS question_id,
+       CASE WHEN t.answer_id IS NOT NULL THEN t.topic_id ELSE s.topic_id END AS topic_id,
+       CASE WHEN t.answer_id IS NOT NULL THEN t.answered_at ELSE s.answered_at END AS answered_at,
+       CASE WHEN t.answer_id IS NOT NULL THEN t.date_id ELSE s.date_id END AS date_id,
+       CASE WHEN s.answer_id IS NOT NULL THEN s.is_correct ELSE t.is_correct END AS is_correct,
+       CASE WHEN s.answer_id IS NOT NULL THEN s.time_sec ELSE t.time_sec END AS time_sec,
+       CASE WHEN s.answer_id IS NOT NULL THEN s.time_outlier_flag ELSE t.time_outlier_flag END AS time_outlier_flag,
+       CASE WHEN s.answer_id IS NOT NULL THEN s.confidence ELSE t.confidence END AS confidence,
+       CASE WHEN t.answer_id IS NOT NULL THEN t.device ELSE s.device END AS device,
+       CASE WHEN t.answer_id IS NOT NULL THEN t.session_id ELSE s.session_id END AS session_id
+FROM fact_answer t FULL OUTER JOIN s ON t.answer_id = s.answer_id
+"""
+
+REFRESH_MART_SQL = MERGE_FACT_ANSWER_SQL
+
+MERGE_FACT_SHAKYO_SQL = f"""
+WITH s AS (
+  SELECT {_SHAKYO_COLS} FROM (
+    SELECT *, CAST(timezone('UTC', executed_at) AS DATE) AS date_id,
+           row_number() OVER (PARTITION BY shakyo_id ORDER BY {_SHAKYO_ORDER}) AS rn
+    FROM shakyo_log WHERE CAST(timezone('UTC', executed_at) AS DATE) >= {_LOOKBACK_START})
+  WHERE rn = 1)
+SELECT {_SHAKYO_COLS} FROM fact_shakyo
+UNION ALL
+SELECT {_SHAKYO_COLS} FROM s WHERE shakyo_id NOT IN (SELECT shakyo_id FROM fact_shakyo)
+"""
+
+WRITE_FACT_SQL = f"SELECT {_FACT_COLS} FROM fact_answer"
+
+PREVIEW_RAW_SQL = """
+SELECT * FROM answer_log
+ORDER BY answer_id, ingested_at NULLS FIRST, user_id_hash NULLS FIRST, question_id NULLS FIRST,
+         topic_id NULLS FIRST, answered_at NULLS FIRST, is_correct NULLS FIRST, time_sec NULLS FIRST,
+         confidence NULLS FIRST, device NULLS FIRST, session_id NULLS FIRST
+LIMIT 5
+"""

@@ -22,3 +22,13 @@ def pack_choices(spark: SparkSession, root: str) -> DataFrame:
 def sample_questions(spark: SparkSession, root: str) -> DataFrame:
     """One question drawn at random, repeatably, with a fixed seed."""
     return questions.sample_questions(Tables(spark, root).question_bank, n=1, seed=SAMPLE_SEED)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above. Tests compare each job with it.
+
+READ_QUESTION_BANK_SQL = "SELECT * FROM question_bank"
+
+PACK_CHOICES_SQL = """
+SELECT id, context, question, [choice_1, choice_2, choice_3, choice_4, choice_5] AS choices, answer, explanation
+FROM question_bank
+"""

@@ -21,7 +21,7 @@ SESSION_CONFIG = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """A session configured for the jobs of this package (local runs and tests)."""
     builder = SparkSession.builder.master(master).appName("mastery")
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_CONFIG, **extra}.items():
         builder = builder.config(key, value)
