@@ -147,3 +147,51 @@ def rank_within_learner(df: DataFrame, order: list, name: str = "rank") -> DataF
     """Add a 1-based rank per learner. Inputs are per (learner, topic), so partitions stay small."""
     w = Window.partitionBy("user_id_hash").orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("long"))
+
+
+def effective_topic_history(dim_topic: DataFrame, release: DataFrame, release_date) -> DataFrame:
+    """Topic attributes with validity ranges: the current dimension until ``release_date``,
+    then the release, with topics the release omits keeping their current attributes.
+
+    ``valid_from`` is inclusive and ``valid_to`` exclusive; NULL means unbounded.
+    """
+    start = F.lit(str(release_date)).cast("date")
+    before = dim_topic.select(
+        "topic_id", *TOPIC_ATTRS, F.lit(None).cast("date").alias("valid_from"), start.alias("valid_to")
+    )
+    after_release = release.select(
+        "topic_id", *TOPIC_ATTRS, start.alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
+    )
+    carried = dim_topic.join(release.select("topic_id"), "topic_id", "left_anti").select(
+        "topic_id", *TOPIC_ATTRS, start.alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
+    )
+    return before.unionByName(after_release).unionByName(carried)
+
+
+def with_effective_topics(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Join each fact to the topic attributes valid on its date_id.
+
+    The history is a small dimension (topics x releases), broadcast after a size check; the
+    join is an equi-join on topic_id with the validity range as a filter, so no fact row is
+    compared with more than the versions of its own topic.
+    """
+    h = broadcast_if_small(history)
+    cond = (fact["topic_id"] == h["topic_id"]) & (
+        h["valid_from"].isNull() | (fact["date_id"] >= h["valid_from"])
+    ) & (h["valid_to"].isNull() | (fact["date_id"] < h["valid_to"]))
+    return fact.join(h, cond, "inner").select(fact["*"], *[h[c] for c in TOPIC_ATTRS])
+
+
+def weekly_score_effective(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Weekly score with every attempt weighted by the topic weight valid on its day."""
+    rows = fact.where(~F.col("time_outlier_flag")).select("user_id_hash", "topic_id", "date_id", "is_correct")
+    rows = with_effective_topics(rows, history)
+    agg = rows.groupBy("user_id_hash", F.trunc("date_id", "week").alias("week_start")).agg(
+        F.sum(F.when(F.col("is_correct"), F.col("weight")).otherwise(0.0)).alias("_cw"),
+        F.sum("weight").alias("_w"),
+        F.count(F.lit(1)).alias("n_attempt"),
+    )
+    score = F.when(F.col("_w") != 0, F.lit(100.0) * F.col("_cw") / F.col("_w"))
+    return agg.select(
+        "user_id_hash", "week_start", round_half_away(score, 1).alias("weekly_expected_score"), "n_attempt"
+    )

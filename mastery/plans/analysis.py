@@ -438,3 +438,42 @@ DATA_QUALITY_CHECKS_SQL = (
     + _quality_sql("fact_answer", ("answer_id", "user_id_hash", "question_id", "topic_id", "answered_at", "date_id",
                                    "is_correct", "time_sec", "time_outlier_flag"))
 )
+
+
+RELEASE_DATE = "2026-03-01"
+
+
+def effective_dated_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly scores with each answer weighted by the topic weight valid on its day.
+
+    The current topic dimension applies before the catalogue release takes effect (here
+    2026-03-01) and the release from then on; topics the release omits keep their weights.
+    """
+    t = Tables(spark, root)
+    history = views.effective_topic_history(t.dim_topic, t.topic_release, RELEASE_DATE)
+    return views.weekly_score_effective(t.fact_answer, history)
+
+
+def requests_to_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest new answer requests, refresh the answer fact, recompute expected scores.
+
+    The raw log and the fact are first copied into partitioned storage in a fresh run folder;
+    rejected requests go to its quarantine table.
+    """
+    from mastery.plans.context import run_dir, salt_of
+    from mastery.plans.ingest import ingest_batch
+    from mastery.plans.mart import refresh_answers
+    from mastery.sources import storage
+
+    t = Tables(spark, root)
+    out = run_dir(spark, "requests_to_scores")
+    raw_path, fact_path = f"{out}/answer_log", f"{out}/fact_answer"
+    t.answer_log.withColumn(storage.LOG_PARTITION, F.to_date("answered_at")).write.partitionBy(
+        storage.LOG_PARTITION
+    ).parquet(raw_path)
+    storage.write_fact(t.fact_answer, fact_path)
+    ingest_batch(t.answer_requests, "answer", salt_of(spark), raw_path, f"{out}/quarantine")
+    raw = storage.read_raw(spark, raw_path, "answer_log")
+    refresh_answers(spark, raw, fact_path, f"{out}/_staging/fact_answer")
+    fact = storage.read_fact(spark, fact_path, "fact_answer")
+    return views.expected_score(views.topic_perf(fact, t.dim_topic))
