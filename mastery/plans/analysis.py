@@ -23,6 +23,15 @@ def _elapsed(t: Tables) -> DataFrame:
     return trend.elapsed_weeks(trend.weekly_series(_weekly(t)))
 
 
+def _sample(t: Tables) -> DataFrame:
+    """The variance-test sample, materialised in the checkpoint folder when a job reads it twice.
+
+    Building it takes several scans and shuffles of the fact; every test below reads it more
+    than once (group moments, medians, rank counts), so the lineage is cut after one build.
+    """
+    return variance.anova_sample(t.fact_answer).checkpoint()
+
+
 def with_topics(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return views.with_topics(t.fact_answer, t.dim_topic)
@@ -113,7 +122,7 @@ def anova_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def levene_test(spark: SparkSession, root: str) -> DataFrame:
-    return variance.levene_test(variance.anova_sample(Tables(spark, root).fact_answer))
+    return variance.levene_test(_sample(Tables(spark, root)))
 
 
 def one_way_anova(spark: SparkSession, root: str) -> DataFrame:
@@ -125,11 +134,12 @@ def cv_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anova_weak_topics(spark: SparkSession, root: str) -> DataFrame:
-    return variance.anova_weak_topics(Tables(spark, root).fact_answer)
+    t = Tables(spark, root)
+    return variance.anova_weak_topics(t.fact_answer, sample=_sample(t))
 
 
 def kruskal_wallis_topics(spark: SparkSession, root: str) -> DataFrame:
-    return variance.kruskal_wallis(variance.anova_sample(Tables(spark, root).fact_answer))
+    return variance.kruskal_wallis(_sample(Tables(spark, root)))
 
 
 def log_time_anova(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +171,13 @@ def log_learning_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learner_report_of(fact: DataFrame, dim_topic: DataFrame, as_of=None, exam_date=trend.EXAM_DATE) -> DataFrame:
-    """One row per learner with a 30-day score: score, coverage, unstable topics, forecast."""
+    """One row per learner with a 30-day score: score, coverage, unstable topics, forecast.
+
+    The topic KPIs feed three parts of the report; they are one row per learner and topic, so
+    they are materialised once in the checkpoint folder rather than recomputed from the fact.
+    """
     perf = views.topic_perf(fact, dim_topic) if as_of is None else views.topic_perf(fact, dim_topic, as_of)
+    perf = perf.checkpoint()
     score = views.expected_score(perf)
     weak = views.weak_topics(perf)
     unstable = weak.groupBy("user_id_hash").agg(F.count_if(F.col("unstable_flag")).alias("n_unstable_topics"))

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastery.session import apply_session_config, new_run_dir
+from mastery.session import apply_session_config, new_run_dir, shared_dir
 from mastery.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -21,6 +21,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, root: str):
         apply_session_config(spark)
+        shared_dir(spark)
         self.spark = spark
         self.root = root
 

@@ -101,7 +101,8 @@ def refresh_answers(spark: SparkSession, raw: DataFrame, fact_path: str, staging
     """
     target = storage.read_fact(spark, fact_path, "fact_answer")
     source = ops.flag_outliers(raw, as_of, days, partition_col=storage.LOG_PARTITION)
-    src = _source_with_target_dates(target, source)
+    # The flagged lookback (fences over all raw history) is read twice below: materialise it.
+    src = _source_with_target_dates(target, source).checkpoint()
     stored_date = F.coalesce(F.col("_t_date"), F.col("date_id"))
     touched = sorted(r[0] for r in src.where(_is_change()).select(stored_date).distinct().collect())
     if not touched:

@@ -13,9 +13,12 @@ lateness must; configure the RocksDB state store provider for large deployments.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,9 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from mastery.operators.mart import ANSWER_TIE_ORDER
 
+# Ship this module's code with the UDF itself, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ORDER = ("ingested_at", *ANSWER_TIE_ORDER)
 _LONG_KEY = {c: f"k_{c}" for c in ORDER}
 
