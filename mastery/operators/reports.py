@@ -180,3 +180,23 @@ def log_time_histogram(clean: DataFrame, bins: int = BINS) -> DataFrame:
         .select("user_id_hash", F.ln(F.col("time_sec")).alias("v"), "c")
     )
     return _histogram(counts, "v", bins, exact_integer=False)
+
+
+def session_summary(fact: DataFrame) -> DataFrame:
+    """Per learner and client session: answers, correct answers, accuracy and time span.
+
+    Answers without a session label are left out; outliers count, since they are real attempts.
+    """
+    agg = fact.where(F.col("session_id").isNotNull()).groupBy("user_id_hash", "session_id").agg(
+        F.count(F.lit(1)).alias("n_attempt"),
+        F.count_if(F.col("is_correct")).alias("n_correct"),
+        F.min("answered_at").alias("first_answered_at"),
+        F.max("answered_at").alias("last_answered_at"),
+        F.sum("time_sec").alias("total_time_sec"),
+    )
+    return agg.select(
+        "user_id_hash", "session_id", "n_attempt", "n_correct",
+        (F.col("n_correct") / F.col("n_attempt")).alias("accuracy"),
+        "first_answered_at", "last_answered_at",
+        F.col("total_time_sec").cast("long").alias("total_time_sec"),
+    )

@@ -108,6 +108,10 @@ def log_time_histogram(spark: SparkSession, root: str) -> DataFrame:
     return reports.log_time_histogram(views.clean_answers(Tables(spark, root).fact_answer))
 
 
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.session_summary(Tables(spark, root).fact_answer)
+
+
 def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return quality_checks(t.answer_log, t.fact_answer, t.dim_topic)
@@ -333,6 +337,13 @@ SELECT p.user_id_hash, p.topic_id, p.n_attempt, p.accuracy, p.cv_time,
 FROM perf p LEFT JOIN d ON p.user_id_hash = d.user_id_hash AND p.topic_id = d.topic_id
 """
 
+SESSION_SUMMARY_SQL = """
+SELECT user_id_hash, session_id, count(*) AS n_attempt, count(*) FILTER (WHERE is_correct) AS n_correct,
+       count(*) FILTER (WHERE is_correct) / count(*) AS accuracy, min(answered_at) AS first_answered_at,
+       max(answered_at) AS last_answered_at, CAST(sum(time_sec) AS BIGINT) AS total_time_sec
+FROM fact_answer WHERE session_id IS NOT NULL GROUP BY user_id_hash, session_id
+"""
+
 ACCURACY_BY_CONFIDENCE_SQL = """
 SELECT user_id_hash, confidence, count(*) AS n_attempt, count(*) FILTER (WHERE is_correct) AS n_correct,
        count(*) FILTER (WHERE is_correct) / count(*) AS accuracy, avg(time_sec) AS mean_time_sec
