@@ -87,3 +87,31 @@ def test_live_counts_in_several_batches_out_of_order(spark, data_dir, scratch):
         q.awaitTermination()
     problems = compare(read_live_counts(spark, f"{scratch}/deltas"), duck(root), LIVE_SQL)
     assert not problems, problems
+
+
+def test_streaming_refresh_equals_batch_refresh(spark, data_dir, scratch):
+    from mastery.operators.mart import DEFAULT_AS_OF
+    from mastery.plans.context import Tables
+    from mastery.plans.mart import MERGE_FACT_ANSWER_SQL
+    from mastery.streaming.refresh import start_refresh_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    fact_dir = f"{scratch}/mart"
+    storage.write_fact(t.fact_answer, f"{fact_dir}/fact_answer")
+    storage.write_fact(t.fact_shakyo, f"{fact_dir}/fact_shakyo")
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    raw = t.answer_log.withColumn("_p", F.abs(F.xxhash64("answer_id", "ingested_at")) % 2)
+    for p in (0, 1):
+        raw.where(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(f"{scratch}/parts/{p}")
+        _move_in(f"{scratch}/parts/{p}", feed, p)
+        q = start_refresh_stream(
+            spark, stream_path(spark, feed, "answer_log", 1),
+            lambda: storage.read_raw_files(spark, feed, "answer_log"), lambda: t.shakyo_log,
+            fact_dir, f"{scratch}/ck", as_of=DEFAULT_AS_OF,
+        )
+        q.awaitTermination()
+    fact = storage.read_fact(spark, f"{fact_dir}/fact_answer", "fact_answer")
+    problems = compare(fact, duck(root), MERGE_FACT_ANSWER_SQL)
+    assert not problems, problems
