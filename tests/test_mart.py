@@ -154,3 +154,14 @@ def test_approx_fences_exact_for_small_groups(spark, data_dir):
     approx = ops.iqr_fences_approx(raw).select("user_id_hash", "topic_id", "n_rows", "q1", "q3")
     small = exact.where(F.col("n_rows") < 100)
     assert small.exceptAll(approx).count() == 0
+
+
+def test_create_tables_is_idempotent(spark, scratch):
+    first = storage.create_tables(spark, f"{scratch}/lake")
+    assert set(first) == {"answer_log", "shakyo_log", "fact_answer", "fact_shakyo", "dim_topic", "dim_user", "dim_date"}
+    again = storage.create_tables(spark, f"{scratch}/lake")
+    assert again == first
+    fact = storage.read_fact(spark, first["fact_answer"], "fact_answer")
+    assert fact.count() == 0 and fact.columns == list(schemas.FACT_ANSWER.fieldNames())
+    raw = storage.read_raw(spark, first["answer_log"], "answer_log")
+    assert raw.count() == 0
