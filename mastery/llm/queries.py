@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastery.llm.jaccard_join import link_near_duplicates
 from mastery.llm.language import identify_languages
 from mastery.llm.mixing import mix_sources
 from mastery.llm.nearest import nearest_vectors
 from mastery.llm.packing import pack_documents
+from mastery.llm.passages import find_repeated_passages
 from mastery.llm.personal_data import find_personal_data
 from mastery.llm.quality import judge_quality
 from mastery.llm.sharding import assign_shards
@@ -75,3 +77,13 @@ def word_tokenizer() -> str:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings, among all, of each whose id is divisible by 20."""
     return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sets of four-word shingles that are 85 % equal."""
+    return link_near_duplicates(read_table(spark, root, "documents"), shingle_words=4, similarity=85)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage that repeats one of another document, and which document keeps it."""
+    return find_repeated_passages(read_table(spark, root, "documents"))
