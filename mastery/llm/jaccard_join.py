@@ -171,11 +171,14 @@ def tree_nodes(rows: DataFrame) -> DataFrame:
 def traverse(nodes: DataFrame, similarity: int) -> DataFrame:
     """Pairs (id, head) of unlinked documents that no bound rules out, from pairs of nodes with one root."""
     brief = ["node", "low", "high", "least", "most", "beyond", "bits"]
-    left = nodes.select("root", *brief)
-    right = nodes.select("root", *[F.col(c).alias(f"o_{c}") for c in brief])
+    other = [F.col(c).alias(f"o_{c}") for c in brief]
+    # A node meets itself once, however many roots have the same documents below them.
+    alone = nodes.where("low < high").dropDuplicates(["ids"]).select(*brief, *other)
+    many = nodes.join(nodes.groupBy("root").agg(F.count("*").alias("nodes")).where("nodes > 1"), "root")
+    pairs = many.select("root", *brief).join(many.select("root", *other), "root").where("node < o_node").drop("root")
     one_component = (F.col("low") == F.col("high")) & (F.col("o_low") == F.col("low")) & (F.col("o_high") == F.col("low"))
     sizes_meet = (100 * F.col("most") >= similarity * F.col("o_least")) & (100 * F.col("o_most") >= similarity * F.col("least"))
-    pairs = left.join(right, "root").where((F.col("node") <= F.col("o_node")) & ~one_component & sizes_meet)
+    pairs = alone.unionByName(pairs).where(~one_component & sizes_meet)
 
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -187,19 +190,22 @@ def traverse(nodes: DataFrame, similarity: int) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
             for pair in batch.itertuples():
                 (ids, component, n), (o_ids, o_component, o_n) = ([np.frombuffer(x, np.int64) for x in side] for side in (
                     (pair.ids, pair.components, pair.sizes), (pair.o_ids, pair.o_components, pair.o_sizes)))
                 maps, o_maps = (np.frombuffer(x, np.uint8).reshape(-1, BITS // 8) for x in (pair.maps, pair.o_maps))
                 a, b = np.nonzero((component[:, None] != o_component) & may_link(n[:, None], o_n, np.minimum(n[:, None], o_n), similarity))
                 possible = may_link(n[a], o_n[b], greatest_overlap(n[a], maps[a], o_n[b], o_maps[b]), similarity)
-                a, b = ids[a[possible]], o_ids[b[possible]]
-                yield pd.DataFrame({"id": np.maximum(a, b), "head": np.minimum(a, b)})
+                found.append(np.stack([ids[a[possible]], o_ids[b[possible]]]))
+            a, b = np.concatenate(found, axis=1)
+            yield pd.DataFrame({"id": np.maximum(a, b), "head": np.minimum(a, b)}).drop_duplicates()
 
     pairs = kept(pairs.mapInPandas(prune, "node long, o_node long"), "node-pairs")
     full = ["node", "ids", "components", "sizes", "maps"]
     other = nodes.select(*[F.col(c).alias(f"o_{c}") for c in full])
-    return pairs.join(nodes.select(full), "node").join(other, "o_node").mapInPandas(compare, "id long, head long").distinct()
+    found = pairs.join(nodes.select(full), "node").join(other, "o_node").mapInPandas(compare, "id long, head long")
+    return kept(found.distinct(), "unlinked-pairs")
 
 
 def link_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
@@ -235,7 +241,9 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
     placed = first.join(component("id"), "id", "left").join(component("head"), "head", "left")
     placed = placed.select("key", "id", "head", F.coalesce("id_component", "id").alias("c"), F.coalesce("head_component", "head").alias("h"))
     placed = kept(placed, "tree-members")
-    undecided = kept(placed.where("c != h").select("key").distinct(), "undecided-roots")
+    # A tree of two documents is decided: they are the pair that was compared.
+    undecided = placed.groupBy("key").agg(F.count("*").alias("links"), F.count_if(F.col("c") != F.col("h")).alias("open"))
+    undecided = kept(undecided.where("links > 1 and open > 0").select("key"), "undecided-roots")
     members = placed.join(undecided, "key", "left_semi")
     members = members.select("key", "id", F.col("c").alias("component")).unionByName(members.select("key", F.col("head").alias("id"), F.col("h").alias("component"))).distinct()
     nodes = tree_nodes(members.join(chosen.select("id", "n", "bits"), "id").withColumnRenamed("key", "root"))
