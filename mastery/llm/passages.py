@@ -25,10 +25,13 @@ PARAGRAPH, SPREAD = 26, 24
 SHINGLE = 5
 
 
-def tuned_bands(similarity: float, recall: float, rows: int = 2) -> int:
-    """The fewest bands of ``rows`` hashes that join paragraphs of that similarity with at least that recall."""
+def tuned_bands(similarity: float, recall: float, rows: int) -> int:
+    """The fewest bands of ``rows`` hashes that find a passage whose copies are so similar with at least that recall.
+
+    A passage long enough to be certain of one common paragraph has two as a rule, and one is enough.
+    """
     bands = 1
-    while 1 - (1 - similarity**rows) ** bands < recall:
+    while 1 - (1 - similarity**rows) ** (2 * bands) < recall:
         bands += 1
     return bands
 
@@ -75,38 +78,52 @@ def paragraphs_of(hasher: WordHasher, texts: list[str], bands: int, rows: int) -
     }
 
 
-def similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether two paragraphs' sets of shingles have at least that Jaccard similarity."""
-    a, b = np.unique(windowed(a, SHINGLE)), np.unique(windowed(b, SHINGLE))
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared >= similarity * (len(a) + len(b) - shared)
+def similarities(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of the sets in each row of ``a`` and of ``b``; a number may repeat in a row."""
+    both, sizes = [], []
+    for side, x in enumerate((a, b)):
+        x = np.sort(x.astype(np.int64), axis=1)
+        again = np.concatenate([np.zeros((len(x), 1), bool), x[:, 1:] == x[:, :-1]], axis=1)
+        both.append(np.where(again, -1 - side - 2 * np.arange(x.shape[1]), x))  # a repeat gets a number of its own
+        sizes.append((~again).sum(1))
+    both = np.sort(np.concatenate(both, axis=1), axis=1)
+    shared = (both[:, 1:] == both[:, :-1]).sum(1)
+    return shared / (sizes[0] + sizes[1] - shared)
 
 
 def checked(near: DataFrame, paragraphs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Those of the links (id, head) whose paragraphs are similar in fact, read from the texts again."""
     asked = near.select("id").unionByName(near.select(F.col("head").alias("id"))).distinct()
-    asked = paragraphs.join(asked, "id").groupBy("doc_id").agg(F.collect_list(F.struct("id", "start", "end")).alias("parts"))
-    kind = "id long, words binary"
+    parts = F.sort_array(F.collect_list(F.struct("start", "id"))).alias("parts")
+    asked = paragraphs.join(asked, "id").groupBy("doc_id").agg(parts).select("doc_id", F.col("parts.start").alias("starts"), F.col("parts.id").alias("ids"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
-            for text, parts in zip(batch["text"], batch["parts"], strict=True):
-                words, first, *_ = hasher([text[p["start"] : p["end"]] for p in parts])
-                yield pd.DataFrame({"id": [p["id"] for p in parts], "words": [words[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]})
+            for part in slices(batch["text"], 1 << 20):
+                docs = batch.iloc[part]
+                texts = docs["text"].tolist()
+                words, first, start, _, data = hasher(texts)
+                text = np.repeat(np.arange(len(texts)), np.diff(first))
+                sizes = np.cumsum([0, *(len(t) + 1 for t in texts)])
+                place = (text << 32) + np.cumsum((data & 0xC0) != 0x80)[start] - 1 - sizes[text]
+                wanted = (np.repeat(np.arange(len(texts)), docs["starts"].str.len()) << 32) + np.concatenate(docs["starts"].tolist())
+                sets = windowed(words, SHINGLE)[np.searchsorted(place, wanted)[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)].astype(np.uint32)
+                yield pd.DataFrame({"id": np.concatenate(docs["ids"].tolist()), "words": [row.tobytes() for row in sets]})
 
-    words = kept(documents.select("doc_id", "text").join(asked, "doc_id").mapInPandas(cut, kind), "paragraph-words")
+    words = kept(documents.select("doc_id", "text").join(asked, "doc_id").mapInPandas(shingle, "id long, words binary"), "paragraph-words")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yes = [similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), similarity) for a, b in zip(batch["words"], batch["other"], strict=True)]
-            yield batch.loc[np.array(yes, bool), ["id", "head"]]
+            if len(batch):
+                a, b = (np.frombuffer(b"".join(batch[c]), np.uint32).reshape(len(batch), -1) for c in ("words", "other"))
+                yield batch.loc[similarities(a, b) >= similarity, ["id", "head"]]
 
     pairs = near.join(words, "id").join(words.select(F.col("id").alias("head"), F.col("words").alias("other")), "head")
     return pairs.mapInPandas(compare, "id long, head long")
 
 
-def find_repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
+def find_repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: float = 0.98) -> DataFrame:
     """Spans of text that repeat a passage of another document, which keeps it.
 
     ``documents`` needs doc_id (whole numbers, each expected once) and text. Returns for every span
@@ -114,7 +131,7 @@ def find_repeated_passages(documents: DataFrame, similarity: float = 0.8, recall
     passage, the one with the smallest id) and component_id. Overlapping paragraphs are joined into one span.
     Texts that are null, empty or shorter than a paragraph have none; an empty table gives no rows.
     """
-    rows = 2
+    rows = 3
     bands = tuned_bands(similarity, recall, rows)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
