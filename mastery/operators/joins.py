@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides are broadcast only below this many rows; above it the join is left to the
-# planner (sort-merge with AQE skew splitting).
-BROADCAST_MAX_ROWS = 1_000_000
+SPREAD = 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner", spread_by: str = "answer_id") -> DataFrame:
+    """Join ``rows`` to ``groups``, one row per ``keys``, with the rows of each group dealt over SPREAD parts.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    The groups come from an aggregate on the same keys, and Spark can't split a skewed side of such
+    a join by itself. Each group row is repeated for every part instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    part = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int")
+    repeated = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("_part", part).join(repeated, [*keys, "_part"], how).drop("_part")

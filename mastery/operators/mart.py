@@ -20,6 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastery.operators.joins import join_groups
+
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 DEFAULT_DAYS = 7
 TUKEY_K = 1.5
@@ -177,7 +179,7 @@ def flag_with_fences(rows: DataFrame, fences: DataFrame, k: float = TUKEY_K) ->
     Rows without fences, or with NULL fences, are not flagged.
     """
     f = fences.select("user_id_hash", "topic_id", "q1", "q3")
-    joined = rows.join(f, ["user_id_hash", "topic_id"], "left")
+    joined = join_groups(rows, f, ["user_id_hash", "topic_id"], "left")
     iqr = F.col("q3") - F.col("q1")
     outside = (F.col("time_sec") < F.col("q1") - F.lit(k) * iqr) | (
         F.col("time_sec") > F.col("q3") + F.lit(k) * iqr

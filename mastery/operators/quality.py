@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastery import schemas
-from mastery.operators.joins import broadcast_if_small
 
 DEVICES = ("line_inapp", "external_browser")
 
 
 def _checks(table: DataFrame, name: str, schema, dim_topic: DataFrame) -> DataFrame:
-    known = broadcast_if_small(dim_topic.select("topic_id").distinct().withColumn("_known", F.lit(True)))
+    known = dim_topic.select("topic_id").distinct().withColumn("_known", F.lit(True))
     rows = table.join(known, "topic_id", "left")
     checks = [
         (f"null:{c}", F.count_if(F.col(c).isNull())) for c in schemas.non_nullable_columns(schema)

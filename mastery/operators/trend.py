@@ -67,9 +67,13 @@ def trend_fit(elapsed: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     """Score-on-weeks fit with residual SD ``s``, slope SE and slope p-value (all columns)."""
     fit = _fit(elapsed, F.col("elapsed_weeks").cast("double"), min_weeks)
     df = F.col("n") - 2
-    s = F.sqrt(F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0)) / df)
+    residual = F.col("syy") - F.col("slope") * F.col("sxy")
+    # On a straight line rounding leaves a residue of no meaning.
+    residual = F.when(residual > 1e-12 * F.col("syy"), residual).otherwise(0.0)
+    s = F.sqrt(residual / df)
     fit = fit.withColumn("s", s).withColumn("slope_se", F.col("s") / F.sqrt(F.col("sxx")))
-    t = F.col("slope") / F.col("slope_se")
+    # The tail probability is computed for every row, those without a standard error included.
+    t = F.try_divide(F.col("slope"), F.col("slope_se"))
     p = (
         F.when(F.col("slope_se") > 0, t_two_sided(t, df))
         .when(F.col("slope") != 0, F.lit(0.0))

@@ -2,8 +2,8 @@
 
 All views group by learner, so every learner is served by one plan. Aggregation happens before
 the topic dimension joins in wherever the formula allows it, so the join sees one row per
-learner and topic instead of one per answer. The topic dimension is broadcast only after its
-row count is checked (see :func:`mastery.operators.joins.broadcast_if_small`).
+learner and topic instead of one per answer. Spark broadcasts the topic dimension while its size
+in bytes allows it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastery.functions.rounding import round_half_away
-from mastery.operators.joins import broadcast_if_small
 from mastery.operators.mart import DEFAULT_AS_OF, as_of_literal
 
 TOPIC_ATTRS = ("major_category", "minor_category", "weight", "target_pass_rate")
@@ -22,7 +21,7 @@ CV_LIMIT = 0.5
 
 
 def topics_side(dim_topic: DataFrame) -> DataFrame:
-    return broadcast_if_small(dim_topic.select("topic_id", *TOPIC_ATTRS))
+    return dim_topic.select("topic_id", *TOPIC_ATTRS)
 
 
 def with_topics(fact: DataFrame, dim_topic: DataFrame) -> DataFrame:
@@ -175,7 +174,7 @@ def with_effective_topics(fact: DataFrame, history: DataFrame) -> DataFrame:
     join is an equi-join on topic_id with the validity range as a filter, so no fact row is
     compared with more than the versions of its own topic.
     """
-    h = broadcast_if_small(history)
+    h = history
     cond = (fact["topic_id"] == h["topic_id"]) & (
         h["valid_from"].isNull() | (fact["date_id"] >= h["valid_from"])
     ) & (h["valid_to"].isNull() | (fact["date_id"] < h["valid_to"]))

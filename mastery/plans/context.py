@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mastery.session import apply_session_config, new_run_dir, shared_dir
 from mastery.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SALT_CONF = "spark.mastery.salt"
-# The salt the bundled sample tables were pseudonymised with; production runs set SALT_CONF.
-SAMPLE_DATA_SALT = "test_salt_value"
+SALT_VARIABLE = "MASTERY_SALT"
 
 
 class Tables:
@@ -32,12 +29,11 @@ class Tables:
 
 
 def salt_of(spark: SparkSession) -> str:
-    """The pseudonymisation salt from the session, or the sample tables' salt when unset."""
-    salt = spark.conf.get(SALT_CONF, None)
-    if salt:
-        return salt
-    log.warning("%s is not set; using the sample tables' salt", SALT_CONF)
-    return SAMPLE_DATA_SALT
+    """The pseudonymisation salt, from the session or else the environment. There is no default."""
+    salt = spark.conf.get(SALT_CONF, None) or os.environ.get(SALT_VARIABLE)
+    if not salt:
+        raise ValueError(f"set {SALT_CONF} in the session or {SALT_VARIABLE} in the environment; without a salt, ids could be guessed")
+    return salt
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

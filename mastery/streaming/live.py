@@ -111,6 +111,6 @@ def start_live_daily_attempts(
 
 def read_live_counts(spark: SparkSession, delta_path: str) -> DataFrame:
     """Current counts: the sum of all deltas per (learner, date), cells that fell to 0 left out."""
-    deltas = spark.read.schema(DELTA_SCHEMA.add("batch_id", LongType())).parquet(delta_path)
+    deltas = spark.read.schema(StructType([*DELTA_SCHEMA.fields, StructField("batch_id", LongType())])).parquet(delta_path)
     counts = deltas.groupBy("user_id_hash", "answer_date").agg(F.sum("delta").cast("long").alias("n_answers"))
     return counts.where(F.col("n_answers") > 0)

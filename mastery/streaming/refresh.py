@@ -29,18 +29,17 @@ def start_refresh_stream(
     """Start a query that refreshes the facts under ``fact_dir`` once per micro-batch.
 
     ``read_raw_answers`` and ``read_raw_shakyo`` return the stored raw logs. ``as_of`` fixes
-    the refresh clock; when None, each refresh uses the latest ingested_at seen so far, so a
-    replay of old data follows the data's own clock rather than the wall clock.
+    the refresh clock; when None, each refresh uses the latest ingested_at in the stored log, so a
+    replay of old data follows the data's own clock rather than the wall clock, and a late or
+    undated batch never sets the clock back. A log without any ingested_at goes by answered_at.
     """
     from mastery.plans.mart import refresh_mart_tables
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         clock = as_of
         if clock is None:
-            latest = batch.agg(F.max("ingested_at")).first()[0]
-            if latest is None:
-                return
-            clock = latest
+            latest = F.coalesce(F.max("ingested_at"), F.max("answered_at"))
+            clock = read_raw_answers().agg(latest).first()[0]
         refresh_mart_tables(spark, read_raw_answers(), read_raw_shakyo(), fact_dir, clock, days)
 
     writer = raw_answer_stream.select("ingested_at").writeStream.foreachBatch(refresh)

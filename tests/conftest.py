@@ -5,6 +5,8 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
+# The salt that the sample tables were made with.
+os.environ.setdefault("MASTERY_SALT", "test_salt_value")
 
 
 @pytest.fixture(scope="session")
