@@ -30,12 +30,17 @@ MOST_COMMON = 100_000
 
 
 def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """BITS bits, one set for each token."""
-    bits = np.zeros(BITS, np.uint8)
-    bits[mixed(tokens) % np.uint64(BITS)] = 1
+    """A bit set for each token, among at least twice as many: a power of two from BITS on."""
+    bits = np.zeros(max(BITS, 1 << (2 * len(tokens)).bit_length()), np.uint8)
+    bits[mixed(tokens) % np.uint64(len(bits))] = 1
     return np.packbits(bits)
 
 
+def folded(bits: bytes, size: int = BITS // 8) -> np.ndarray:
+    """A bitmap brought down to ``size`` bytes, as if it had been made with so many."""
+    return np.bitwise_or.reduce(np.frombuffer(bits, np.uint8).reshape(-1, size))
+
+
 def may_link(size_a: np.ndarray, size_b: np.ndarray, overlap: np.ndarray, similarity: int) -> np.ndarray:
     """Whether sets of these sizes that share at most ``overlap`` tokens can be similar enough."""
     overlap = np.minimum(overlap, np.minimum(size_a, size_b))
@@ -118,7 +123,7 @@ def exact_links(pairs: DataFrame, documents: DataFrame, shingle_words: int, simi
                 yes.append(100 * shared >= similarity * (len(a) + len(b) - shared))
             yield batch.loc[np.array(yes, bool), ["id", "head"]]
 
-    sets = texts.mapInPandas(shingle, "id long, tokens binary")
+    sets = kept(texts.mapInPandas(shingle, "id long, tokens binary"), "whole-sets")
     other = sets.select(F.col("id").alias("head"), F.col("tokens").alias("other"))
     return kept(pairs.join(sets, "id").join(other, "head").mapInPandas(compare, "id long, head long"), "exact-links")
 
@@ -128,10 +133,11 @@ def possible(pairs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                bits = [np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1) for c in ("bits", "h_bits")]
-                n, h_n = batch["n"].to_numpy(), batch["h_n"].to_numpy()
-                yield batch.loc[may_link(n, h_n, greatest_overlap(n, bits[0], h_n, bits[1]), similarity), ["id", "head"]]
+            yes = []
+            for n, bits, h_n, h_bits in zip(batch["n"], batch["bits"], batch["h_n"], batch["h_bits"], strict=True):
+                size = min(len(bits), len(h_bits))
+                yes.append(may_link(n, h_n, greatest_overlap(n, folded(bits, size), h_n, folded(h_bits, size)), similarity))
+            yield batch.loc[np.array(yes, bool), ["id", "head"]]
 
     own = signed.select("id", "n", "bits")
     heads = signed.select(F.col("id").alias("head"), F.col("n").alias("h_n"), F.col("bits").alias("h_bits"))
@@ -155,7 +161,7 @@ def tree_nodes(rows: DataFrame) -> DataFrame:
             for a, b in zip(start, [*start[1:], len(root)], strict=True):
                 for at in range(a, b, NODE):
                     part = batch.iloc[at : min(at + NODE, b)]
-                    maps = np.frombuffer(b"".join(part["bits"]), np.uint8).reshape(len(part), -1)
+                    maps = np.stack([folded(bits) for bits in part["bits"]])
                     ids, component, n = (part[c].to_numpy(np.int64) for c in ("id", "component", "n"))
                     beyond = int((n - np.bitwise_count(maps).sum(1, dtype=np.int64)).max())
                     either = np.bitwise_or.reduce(maps).tobytes()
@@ -247,7 +253,7 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
     members = placed.join(undecided, "key", "left_semi")
     members = members.select("key", "id", F.col("c").alias("component")).unionByName(members.select("key", F.col("head").alias("id"), F.col("h").alias("component"))).distinct()
     nodes = tree_nodes(members.join(chosen.select("id", "n", "bits"), "id").withColumnRenamed("key", "root"))
-    more = exact_links(traverse(nodes, similarity), documents, shingle_words, similarity)
+    more = exact_links(possible(traverse(nodes, similarity), chosen, similarity), documents, shingle_words, similarity)
     groups = components(links.unionByName(more), "document-components")
     found = sets.join(groups, "id", "left").select("key", "n", F.coalesce("component", "id").alias("component_id"))
     joined = signed.join(kept(found, "set-components"), ["key", "n"], "left")
