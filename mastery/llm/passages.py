@@ -120,7 +120,7 @@ def checked(near: DataFrame, paragraphs: DataFrame, documents: DataFrame, simila
                 yield batch.loc[similarities(a, b) >= similarity, ["id", "head"]]
 
     pairs = near.join(words, "id").join(words.select(F.col("id").alias("head"), F.col("words").alias("other")), "head")
-    return pairs.mapInPandas(compare, "id long, head long")
+    return kept(pairs.mapInPandas(compare, "id long, head long"), "similar-paragraphs")
 
 
 def find_repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: float = 0.98) -> DataFrame:

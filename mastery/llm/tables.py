@@ -10,6 +10,8 @@ from mastery.session import new_run_dir
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` in the folder ``root``."""
@@ -20,8 +22,14 @@ def kept(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written once to the shared folder and read back.
 
     What is read several times is then computed once, and a lost executor costs only a new read.
+    The shuffle files that led to the rows are of no more use and are dropped at once.
     """
     spark = rows.sparkSession
     path = f"{new_run_dir(spark, name)}/rows"
-    rows.write.parquet(path)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(rows.schema).parquet(path)
