@@ -128,6 +128,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     doc_id is expected once. Documents without words carry no weight in any mix and are left out.
     """
     shares = mix_sources(documents, **options).where("taken > 0")
-    copies = shares.select(F.col("doc_id").alias("of"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    repeated = documents.join(copies, F.col("doc_id") == F.col("of")).drop("of")
-    return repeated.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    copies = shares.select(F.col("doc_id").alias("__of"), copies.alias("__copies")).where("__copies > 0")
+    repeated = documents.join(copies, F.col("doc_id") == F.col("__of")).drop("__of")
+    return repeated.withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies")

@@ -178,6 +178,6 @@ def without_passages(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
         return pd.Series([rest(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    gone = spans.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    joined = documents.join(gone, F.col("doc_id") == F.col("of"), "left")
-    return joined.withColumn("text", cut("text", "gone")).select(documents.columns)
+    gone = spans.groupBy(F.col("doc_id").alias("__of")).agg(F.collect_list(F.struct("start", "end")).alias("__gone"))
+    joined = documents.join(gone, F.col("doc_id") == F.col("__of"), "left")
+    return joined.withColumn("text", cut("text", "__gone")).select(documents.columns)

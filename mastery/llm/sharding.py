@@ -119,6 +119,6 @@ def assign_shards(documents: DataFrame, dimensions: tuple[str, ...] = ("lang", "
 
 def write_shards(documents: DataFrame, path: str, **options) -> None:
     """Write ``documents``, in which a doc_id is expected once, as one folder of Parquet per shard, in slot order."""
-    places = assign_shards(documents, **options).select(F.col("doc_id").alias("of"), "shard", "slot")
-    placed = documents.join(places, F.col("doc_id") == F.col("of")).drop("of")
+    places = assign_shards(documents, **options).select(F.col("doc_id").alias("__of"), "shard", "slot")
+    placed = documents.join(places, F.col("doc_id") == F.col("__of")).drop("__of")
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
