@@ -200,3 +200,29 @@ def session_summary(fact: DataFrame) -> DataFrame:
         "first_answered_at", "last_answered_at",
         F.col("total_time_sec").cast("long").alias("total_time_sec"),
     )
+
+
+def recall_by_gap(fact: DataFrame) -> DataFrame:
+    """Accuracy per learner by days since the learner's previous answer on the same topic, outliers left out.
+
+    The previous answer is the latest with a strictly earlier time, so of a topic's answers on one
+    day only those at the day's first instant look back to an earlier day. One row per learner,
+    topic and day is therefore enough for the window, however many answers a learner gives.
+    """
+    topic = ["user_id_hash", "topic_id"]
+    sums = lambda n, correct: F.struct(n.alias("n"), correct.alias("correct"))
+    instants = fact.where("not time_outlier_flag").groupBy(*topic, "answered_at").agg(
+        F.count("*").alias("n"), F.count_if("is_correct").alias("correct")
+    )
+    days = instants.groupBy(*topic, F.to_date("answered_at").alias("day")).agg(
+        sums(F.sum("n"), F.sum("correct")).alias("all"),
+        F.min_by(F.struct("n", "correct"), "answered_at").alias("first"),
+    )
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy(*topic).orderBy("day")))
+    later = F.struct(F.lit(0).alias("gap_days"), (F.col("all.n") - F.col("first.n")).alias("n"),
+                     (F.col("all.correct") - F.col("first.correct")).alias("correct"))
+    first = F.struct(F.col("gap").alias("gap_days"), F.col("first.n").alias("n"), F.col("first.correct").alias("correct"))
+    found = days.withColumn("gap", gap).select("user_id_hash", F.inline(F.array(later, first)))
+    found = found.where("gap_days is not null and n > 0").groupBy("user_id_hash", F.col("gap_days").cast("long").alias("gap_days"))
+    found = found.agg(F.sum("n").alias("n_answers"), F.sum("correct").alias("n_correct"))
+    return found.withColumn("accuracy", F.col("n_correct") / F.col("n_answers"))

@@ -100,6 +100,11 @@ def accuracy_by_confidence(spark: SparkSession, root: str) -> DataFrame:
     return reports.accuracy_by_confidence(Tables(spark, root).fact_answer)
 
 
+def recall_by_gap(spark: SparkSession, root: str) -> DataFrame:
+    """When should a learner review? Accuracy by days since the topic was last practised."""
+    return reports.recall_by_gap(Tables(spark, root).fact_answer)
+
+
 def time_histogram(spark: SparkSession, root: str) -> DataFrame:
     return reports.time_histogram(views.clean_answers(Tables(spark, root).fact_answer))
 
@@ -211,6 +216,18 @@ def learner_report(spark: SparkSession, root: str) -> DataFrame:
 _R = round_half_away_sql
 _AS_OF = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
 
+RECALL_BY_GAP_SQL = """
+WITH r AS (SELECT user_id_hash, topic_id, answered_at, is_correct FROM fact_answer WHERE NOT time_outlier_flag),
+i AS (SELECT user_id_hash, topic_id, answered_at,
+             lag(answered_at) OVER (PARTITION BY user_id_hash, topic_id ORDER BY answered_at) AS previous
+      FROM (SELECT DISTINCT user_id_hash, topic_id, answered_at FROM r))
+SELECT r.user_id_hash, date_diff('day', CAST(timezone('UTC', previous) AS DATE), CAST(timezone('UTC', r.answered_at) AS DATE)) AS gap_days,
+       count(*) AS n_answers, count(*) FILTER (is_correct) AS n_correct,
+       count(*) FILTER (is_correct) / count(*) AS accuracy
+FROM r JOIN i ON r.user_id_hash = i.user_id_hash AND r.topic_id = i.topic_id AND r.answered_at = i.answered_at
+WHERE previous IS NOT NULL GROUP BY 1, 2
+"""
+
 TOPIC_PERF_30D_SQL = f"""
 WITH s AS (
   SELECT user_id_hash, topic_id, count(*) AS n_attempt,
@@ -500,6 +517,6 @@ def requests_to_scores(spark: SparkSession, root: str) -> DataFrame:
     storage.write_fact(t.fact_answer, fact_path)
     ingest_batch(t.answer_requests, "answer", salt_of(spark), raw_path, f"{out}/quarantine")
     raw = storage.read_raw(spark, raw_path, "answer_log")
-    refresh_answers(spark, raw, fact_path, f"{out}/_staging/fact_answer")
+    refresh_answers(spark, raw, fact_path)
     fact = storage.read_fact(spark, fact_path, "fact_answer")
     return views.expected_score(views.topic_perf(fact, t.dim_topic))

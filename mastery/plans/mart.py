@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mastery.operators import mart as ops
@@ -61,26 +64,14 @@ def merge_fact_shakyo(spark: SparkSession, root: str) -> DataFrame:
 def write_fact(spark: SparkSession, root: str) -> DataFrame:
     """Write the answer fact partitioned by date_id and clustered by learner and topic.
 
-    The write runs twice to show that rewriting the same input replaces rather than adds rows;
-    the table is returned as read back.
+    Returns the table as read back.
     """
     path = f"{run_dir(spark, 'write_fact')}/fact_answer"
     fact = Tables(spark, root).fact_answer
     storage.write_fact(fact, path)
-    storage.write_fact(fact, path)
     return storage.read_fact(spark, path, "fact_answer")
 
 
-def _source_with_target_dates(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Source rows with the stored date_id (``_t_date``) and updatable values of their fact row.
-
-    Only the id, date_id and updatable columns of the target are read.
-    """
-    t = target.select("answer_id", F.col("date_id").alias("_t_date"),
-                      *[F.col(c).alias(f"_t_{c}") for c in ANSWER_UPDATED_COLUMNS])
-    return source.join(t, "answer_id", "left")
-
-
 def _is_change() -> F.Column:
     """An insert, or a match that changes one of the updatable columns."""
     differs = reduce(
@@ -90,55 +81,70 @@ def _is_change() -> F.Column:
     return F.col("_t_date").isNull() | differs
 
 
-def refresh_answers(spark: SparkSession, raw: DataFrame, fact_path: str, staging: str,
-                    as_of=DEFAULT_AS_OF, days: int | None = DEFAULT_DAYS) -> list:
+@contextmanager
+def _of_known_size(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once and cached, so that the planner knows their size in bytes.
+
+    A small lookback is then shipped to the stored fact, which need not be shuffled to find the
+    rows that it already holds.
+    """
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def refresh_answers(spark: SparkSession, raw: DataFrame, fact_path: str,
+                    as_of=DEFAULT_AS_OF, days: int | None = DEFAULT_DAYS) -> list[Row]:
     """Upsert the flagged lookback into the stored answer fact, rewriting touched partitions only.
 
     A partition is touched when it gains a row or one of its rows changes value. The touched
     dates are bounded by the calendar (the lookback's dates plus the stored dates of resent
     answers), so they are collected and used to prune the partitions that are read and
-    rewritten. Returns the rewritten date_ids; an empty list means nothing changed.
+    rewritten. Returns (date_id, inserted, changed) for each; an empty list means nothing changed.
     """
     target = storage.read_fact(spark, fact_path, "fact_answer")
-    source = ops.flag_outliers(raw, as_of, days, partition_col=storage.LOG_PARTITION)
-    # The flagged lookback (fences over all raw history) is read twice below: materialise it.
-    src = _source_with_target_dates(target, source).checkpoint()
-    stored_date = F.coalesce(F.col("_t_date"), F.col("date_id"))
-    touched = sorted(r[0] for r in src.where(_is_change()).select(stored_date).distinct().collect())
-    if not touched:
-        return []
-    relevant = src.where(F.col("_t_date").isNull() | F.col("_t_date").isin(touched))
-    current = target.where(F.col("date_id").isin(touched))
-    merged = ops.merge_fact_answer(current, relevant.select(*ANSWER_FACT_COLUMNS))
-    storage.overwrite_partitions(merged.select(*ANSWER_FACT_COLUMNS), fact_path, staging)
-    return touched
-
-
-def refresh_shakyo(spark: SparkSession, raw: DataFrame, fact_path: str, staging: str,
-                   as_of=DEFAULT_AS_OF, days: int | None = DEFAULT_DAYS) -> list:
-    """Insert drills first seen in the lookback; only partitions that gain rows are rewritten."""
+    with _of_known_size(ops.flag_outliers(raw, as_of, days, partition_col=storage.LOG_PARTITION)) as source:
+        held = target.join(source.select("answer_id"), "answer_id", "left_semi")
+        held = held.select("answer_id", F.col("date_id").alias("_t_date"), *[F.col(c).alias(f"_t_{c}") for c in ANSWER_UPDATED_COLUMNS])
+        src = source.join(held, "answer_id", "left")
+        is_new = F.col("_t_date").isNull()
+        changes = src.where(_is_change()).groupBy(F.coalesce("_t_date", "date_id").alias("date_id"))
+        changes = changes.agg(F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("changed")).collect()
+        touched = [r.date_id for r in changes]
+        if touched:
+            relevant = src.where(is_new | F.col("_t_date").isin(touched)).select(*ANSWER_FACT_COLUMNS)
+            merged = ops.merge_fact_answer(target.where(F.col("date_id").isin(touched)), relevant)
+            storage.overwrite_partitions(merged, fact_path)
+    return sorted(changes)
+
+
+def refresh_shakyo(spark: SparkSession, raw: DataFrame, fact_path: str,
+                   as_of=DEFAULT_AS_OF, days: int | None = DEFAULT_DAYS) -> list[Row]:
+    """Insert drills first seen in the lookback; only partitions that gain rows are rewritten.
+
+    Returns (date_id, inserted) for each of them.
+    """
     target = storage.read_fact(spark, fact_path, "fact_shakyo")
-    source = ops.shakyo_source(raw, as_of, days, partition_col=storage.LOG_PARTITION)
-    fresh = source.join(target.select("shakyo_id"), "shakyo_id", "left_anti")
-    touched = sorted(r[0] for r in fresh.select("date_id").distinct().collect())
-    if not touched:
-        return []
-    current = target.where(F.col("date_id").isin(touched))
-    merged = ops.merge_fact_shakyo(current, fresh)
-    storage.overwrite_partitions(merged.select(*ops.SHAKYO_FACT_COLUMNS), fact_path, staging)
-    return touched
+    with _of_known_size(ops.shakyo_source(raw, as_of, days, partition_col=storage.LOG_PARTITION)) as source:
+        held = target.select("shakyo_id").join(source.select("shakyo_id"), "shakyo_id", "left_semi")
+        fresh = source.join(held, "shakyo_id", "left_anti")
+        changes = fresh.groupBy("date_id").agg(F.count("*").alias("inserted")).collect()
+        touched = [r.date_id for r in changes]
+        if touched:
+            current = target.where(F.col("date_id").isin(touched))
+            storage.overwrite_partitions(current.unionByName(fresh.select(*ops.SHAKYO_FACT_COLUMNS)), fact_path)
+    return sorted(changes)
 
 
 def refresh_mart_tables(spark: SparkSession, raw_answers: DataFrame, raw_shakyo: DataFrame,
                         fact_dir: str, as_of=DEFAULT_AS_OF, days: int | None = DEFAULT_DAYS) -> dict:
-    """One idempotent refresh of both facts stored under ``fact_dir``; they commit separately."""
-    staging = f"{fact_dir}/_staging/{run_dir(spark, 'staging').rsplit('/', 1)[-1]}"
-    return {
-        "fact_answer": refresh_answers(spark, raw_answers, f"{fact_dir}/fact_answer",
-                                       f"{staging}/fact_answer", as_of, days),
-        "fact_shakyo": refresh_shakyo(spark, raw_shakyo, f"{fact_dir}/fact_shakyo",
-                                      f"{staging}/fact_shakyo", as_of, days),
-    }
+    """One idempotent refresh of both facts stored under ``fact_dir``; returns the dates rewritten in each."""
+    answers = refresh_answers(spark, raw_answers, f"{fact_dir}/fact_answer", as_of, days)
+    drills = refresh_shakyo(spark, raw_shakyo, f"{fact_dir}/fact_shakyo", as_of, days)
+    return {"fact_answer": [r.date_id for r in answers], "fact_shakyo": [r.date_id for r in drills]}
 
 
 def stage_mart(spark: SparkSession, root: str, job: str) -> tuple[Tables, str]:

@@ -8,13 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC timestamps, adaptive execution with skew-join splitting.
+# Settings every job relies on: UTC timestamps, adaptive execution with skew-join splitting, no leftover checkpoints.
 SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -1,11 +1,9 @@
 """Live count of distinct answers per learner and UTC day, absorbing resends and late rows.
 
-State lives in Spark's state store, keyed by answer_id: the winning copy's ordering key and
-where it counts (learner, date). When a later copy wins and moves the answer to another
-learner or date, the operator emits -1 for the old cell and +1 for the new one; a copy that
-does not win emits nothing. The deltas of each micro-batch are written under their batch id
-(overwritten on replay), so the sink is idempotent, and the counts are the sum of all deltas.
-The result does not depend on how rows are cut into micro-batches or on arrival order.
+Spark's state store keeps the winning copy of each answer id: the greatest by arrival, then by the
+tie order of the batch dedup. Each micro-batch writes the winners that it changed under its batch id
+(overwritten on replay), so the sink is idempotent. The greatest stored winner of an id is its
+current one, so the counts do not depend on how rows are cut into micro-batches or on arrival order.
 
 State grows with the number of distinct answer ids, as any exact dedup with unbounded
 lateness must; configure the RocksDB state store provider for large deployments.
@@ -13,104 +11,38 @@ lateness must; configure the RocksDB state store provider for large deployments.
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from mastery import schemas
 from mastery.operators.mart import ANSWER_TIE_ORDER
 
-# Ship this module's code with the UDF itself, so Python workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ORDER = ("ingested_at", *ANSWER_TIE_ORDER)
-_LONG_KEY = {c: f"k_{c}" for c in ORDER}
-
-STATE_SCHEMA = StructType(
-    [StructField(f"k_{c}", StringType(), True) for c in ORDER]
-    + [StructField("user_id_hash", StringType(), True), StructField("answer_date", DateType(), True)]
-)
-DELTA_SCHEMA = StructType([
-    StructField("user_id_hash", StringType(), True),
-    StructField("answer_date", DateType(), True),
-    StructField("delta", LongType(), False),
+WINNER_SCHEMA = StructType([
+    StructField("answer_id", StringType()),
+    StructField("latest", StructType([StructField(c, schemas.ANSWER_LOG[c].dataType) for c in ORDER])),
 ])
 
 
-def _sortable(df: DataFrame) -> DataFrame:
-    """Encode each ordering column as text that sorts like the column, nulls lowest."""
-    cols = []
-    for c in ORDER:
-        col = F.col(c)
-        dtype = dict(df.dtypes)[c]
-        if dtype == "timestamp":
-            enc = F.lpad(F.unix_micros(col).cast("string"), 20, "0")
-            enc = F.when(F.unix_micros(col) >= 0, F.concat(F.lit("2"), enc)).otherwise(
-                F.concat(F.lit("1"), F.lpad((F.unix_micros(col) + F.lit(10**18)).cast("string"), 20, "0"))
-            )
-        elif dtype in ("bigint", "int"):
-            enc = F.when(col >= 0, F.concat(F.lit("2"), F.lpad(col.cast("string"), 20, "0"))).otherwise(
-                F.concat(F.lit("1"), F.lpad((col + F.lit(10**18)).cast("string"), 20, "0"))
-            )
-        elif dtype == "boolean":
-            enc = F.when(col, F.lit("21")).otherwise(F.lit("20"))
-        else:
-            enc = F.concat(F.lit("2"), col)
-        cols.append(F.coalesce(enc, F.lit("0")).alias(_LONG_KEY[c]))
-    return df.select("answer_id", "user_id_hash", F.to_date("answered_at").alias("answer_date"), *cols)
-
-
-def _winner_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    keys = [_LONG_KEY[c] for c in ORDER]
-    best = None
-    if state.exists:
-        old = state.get
-        best = (tuple(old[: len(keys)]), old[len(keys)], old[len(keys) + 1])
-    previous = best
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            rank = tuple(getattr(row, k) for k in keys)
-            if best is None or rank > best[0]:
-                best = (rank, row.user_id_hash, row.answer_date)
-    if best is None or best == previous:
-        return
-    state.update((*best[0], best[1], best[2]))
-    out = []
-    if previous is not None and (previous[1], previous[2]) != (best[1], best[2]):
-        out.append((previous[1], previous[2], -1))
-    if previous is None or (previous[1], previous[2]) != (best[1], best[2]):
-        out.append((best[1], best[2], 1))
-    if out:
-        yield pd.DataFrame(out, columns=["user_id_hash", "answer_date", "delta"])
-
-
 def start_live_daily_attempts(
-    raw_stream: DataFrame, delta_path: str, checkpoint_dir: str, trigger: dict | None = None
+    raw_stream: DataFrame, winner_path: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the live count query over a stream of raw answer-log rows."""
-    keyed = _sortable(raw_stream)
-    deltas = keyed.groupBy("answer_id").applyInPandasWithState(
-        _winner_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    # Structs compare field by field with nulls lowest, which is the order of the dedup.
+    winners = raw_stream.groupBy("answer_id").agg(F.max(F.struct(*ORDER)).alias("latest"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(delta_path))
+        batch.write.mode("overwrite").parquet(f"{winner_path}/batch_id={batch_id}")
 
-    writer = deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return writer.trigger(**(trigger or {"availableNow": True})).outputMode("append").start()
+    writer = winners.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"availableNow": True})).outputMode("update").start()
 
 
-def read_live_counts(spark: SparkSession, delta_path: str) -> DataFrame:
-    """Current counts: the sum of all deltas per (learner, date), cells that fell to 0 left out."""
-    deltas = spark.read.schema(StructType([*DELTA_SCHEMA.fields, StructField("batch_id", LongType())])).parquet(delta_path)
-    counts = deltas.groupBy("user_id_hash", "answer_date").agg(F.sum("delta").cast("long").alias("n_answers"))
-    return counts.where(F.col("n_answers") > 0)
+def read_live_counts(spark: SparkSession, winner_path: str) -> DataFrame:
+    """Current number of answers per (learner, date)."""
+    stored = spark.read.schema(WINNER_SCHEMA).parquet(winner_path)
+    current = stored.groupBy("answer_id").agg(F.max("latest").alias("latest"))
+    day = F.to_date("latest.answered_at").alias("answer_date")
+    return current.groupBy(F.col("latest.user_id_hash").alias("user_id_hash"), day).agg(F.count("*").alias("n_answers"))

@@ -1,5 +1,7 @@
 """Batch ingest jobs over the odd table set: every request lands once, no raw id leaks."""
 
+import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import functions as F
@@ -53,3 +55,17 @@ def test_approximate_flags_stay_within_allowed_error(spark, data_dir):
     small = mart.flag_outliers(raw).join(sizes, ["user_id_hash", "topic_id"]).where("n_rows < 100").select("answer_id")
     diff = exact.join(approx, "answer_id").join(small, "answer_id").where(F.col("e") != F.col("a"))
     assert diff.count() == 0
+
+
+def test_rejects_have_a_stable_key(spark):
+    from mastery.operators.ingest import identified_rejects
+
+    row = ("answer", "u", "{}", dt.datetime(2026, 3, 31), "missing field: question_id")
+    other = ("answer", "u", "[]", dt.datetime(2026, 3, 31), "missing field: question_id")
+    schema = "kind string, user_id_hash string, body string, received_at timestamp, error string"
+    found = identified_rejects(spark.createDataFrame([row, other, row], schema)).collect()
+    again = identified_rejects(spark.createDataFrame([other, row, row], schema)).collect()
+    assert sorted(r.copy_no for r in found) == [1, 1, 2]
+    assert {r.reject_id for r in found} == {r.reject_id for r in again} and len({r.reject_id for r in found}) == 3
+    text = "answer|u|1774915200000000|2|{}"
+    assert hashlib.sha256(text.encode()).hexdigest() in {r.reject_id for r in found}
