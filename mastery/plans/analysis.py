@@ -23,13 +23,8 @@ def _elapsed(t: Tables) -> DataFrame:
     return trend.elapsed_weeks(trend.weekly_series(_weekly(t)))
 
 
-def _sample(t: Tables) -> DataFrame:
-    """The variance-test sample, materialised in the checkpoint folder when a job reads it twice.
-
-    Building it takes several scans and shuffles of the fact; every test below reads it more
-    than once (group moments, medians, rank counts), so the lineage is cut after one build.
-    """
-    return variance.anova_sample(t.fact_answer).checkpoint()
+def _counts(spark: SparkSession, root: str) -> DataFrame:
+    return variance.sample_counts(Tables(spark, root).fact_answer)
 
 
 def with_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -131,28 +126,27 @@ def anova_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def levene_test(spark: SparkSession, root: str) -> DataFrame:
-    return variance.levene_test(_sample(Tables(spark, root)))
+    return variance.levene_test(_counts(spark, root))
 
 
 def one_way_anova(spark: SparkSession, root: str) -> DataFrame:
-    return variance.one_way_anova(variance.anova_sample(Tables(spark, root).fact_answer))
+    return variance.one_way_anova(_counts(spark, root))
 
 
 def cv_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return variance.cv_ranking(variance.anova_sample(Tables(spark, root).fact_answer))
+    return variance.cv_ranking(_counts(spark, root))
 
 
 def anova_weak_topics(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return variance.anova_weak_topics(t.fact_answer, sample=_sample(t))
+    return variance.anova_weak_topics(_counts(spark, root))
 
 
 def kruskal_wallis_topics(spark: SparkSession, root: str) -> DataFrame:
-    return variance.kruskal_wallis(_sample(Tables(spark, root)))
+    return variance.kruskal_wallis(_counts(spark, root))
 
 
 def log_time_anova(spark: SparkSession, root: str) -> DataFrame:
-    return variance.log_time_anova(variance.anova_sample(Tables(spark, root).fact_answer))
+    return variance.log_time_anova(_counts(spark, root))
 
 
 def weekly_series(spark: SparkSession, root: str) -> DataFrame:

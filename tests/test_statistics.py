@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mastery.functions import distributions as D
 from mastery.operators import trend, variance
+from mastery.sources.tables import read_table
 
 GROUPS = {"T01": [30, 32, 34, 36, 38], "T08": [40, 45, 50, 55, 60], "T22": [20, 30, 40, 50, 70]}
 
@@ -22,7 +24,7 @@ def _sample(spark, groups, user="u1"):
 
 
 def test_one_way_anova_worked_case(spark):
-    r = variance.one_way_anova(_sample(spark, GROUPS)).first()
+    r = variance.one_way_anova(variance.value_counts(_sample(spark, GROUPS))).first()
     assert (r.n_groups, r.n_total) == (3, 15)
     assert r.ssb == pytest.approx(640) and r.ssw == pytest.approx(1770)
     assert r.f_stat == pytest.approx(2.169492, abs=1e-6)
@@ -31,7 +33,7 @@ def test_one_way_anova_worked_case(spark):
 
 
 def test_levene_worked_case(spark):
-    r = variance.levene_test(_sample(spark, GROUPS)).first()
+    r = variance.levene_test(variance.value_counts(_sample(spark, GROUPS))).first()
     assert r.w_stat == pytest.approx(3.518297, abs=1e-6)
     assert r.p_value == pytest.approx(0.062741, abs=1e-6)
 
@@ -39,8 +41,8 @@ def test_levene_worked_case(spark):
 def test_zero_within_variance(spark):
     flat = {"T01": [5] * 5, "T02": [9] * 5}
     same = {"T01": [5] * 5, "T02": [5] * 5}
-    a = variance.one_way_anova(_sample(spark, flat)).first()
-    b = variance.one_way_anova(_sample(spark, same)).first()
+    a = variance.one_way_anova(variance.value_counts(_sample(spark, flat))).first()
+    b = variance.one_way_anova(variance.value_counts(_sample(spark, same))).first()
     assert a.f_stat is None and a.p_value == 0.0 and a.significant is True
     assert b.f_stat is None and b.p_value is None and b.significant is False
 
@@ -66,7 +68,7 @@ def _kruskal_brute(groups):
 
 def test_kruskal_wallis_against_brute_force(spark):
     groups = {"T01": [30, 32, 32, 36, 38, 30], "T08": [40, 45, 32, 55, 60], "T22": [20, 30, 40, 50, 70, 70]}
-    r = variance.kruskal_wallis(_sample(spark, groups)).first()
+    r = variance.kruskal_wallis(variance.value_counts(_sample(spark, groups))).first()
     h = _kruskal_brute(groups)
     assert r.h_stat == pytest.approx(h, rel=1e-12)
     assert r.p_value == pytest.approx(float(D.chi2_sf(h, 2)), rel=1e-12)
@@ -74,10 +76,10 @@ def test_kruskal_wallis_against_brute_force(spark):
 
 
 def test_learners_do_not_affect_each_other(spark):
-    alone = variance.one_way_anova(_sample(spark, GROUPS, "u1")).first()
+    alone = variance.one_way_anova(variance.value_counts(_sample(spark, GROUPS, "u1"))).first()
     other = {"T01": [1, 2, 3, 4, 5], "T09": [100, 200, 300, 400, 7000]}
     both = _sample(spark, GROUPS, "u1").unionByName(_sample(spark, other, "u2"))
-    together = variance.one_way_anova(both).where(F.col("user_id_hash") == "u1").first()
+    together = variance.one_way_anova(variance.value_counts(both)).where(F.col("user_id_hash") == "u1").first()
     assert alone == together
 
 
@@ -90,6 +92,14 @@ def test_trim_and_eligibility(spark):
     assert sorted(r.topic_id for r in eligible) == ["T01", "T03"]
 
 
+def test_counts_are_those_of_the_sample(spark, data_dir):
+    fact = read_table(spark, os.path.join(data_dir, "sf0.001"), "fact_answer")
+    for correct_only in (False, True):
+        rows = variance.value_counts(variance.anova_sample(fact, correct_only))
+        counts = variance.sample_counts(fact, correct_only)
+        assert counts.exceptAll(rows).isEmpty() and rows.exceptAll(counts).isEmpty() and not rows.isEmpty()
+
+
 def _weeks(spark):
     rows = [("u1", dt.date(2026, 6, 1), 50.0, 0), ("u1", dt.date(2026, 6, 8), 54.0, 1),
             ("u1", dt.date(2026, 6, 15), 55.0, 2), ("u1", dt.date(2026, 6, 29), 63.0, 4)]
