@@ -60,8 +60,9 @@ def test_histogram_closes_last_bin_and_widens_constant(spark):
 
 def test_topic_join_is_broadcast(spark):
     fact = _fact(spark, [("u", "T22", dt.datetime(2024, 1, 30), True, 10, False)])
-    plan = views.with_topics(fact, _topics(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+    joined = views.with_topics(fact, _topics(spark))
+    joined.collect()  # the sizes of these in-memory tables are only known at run time
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_cumulative_attempts_end_at_row_count(spark):
