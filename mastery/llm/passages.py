@@ -1,9 +1,13 @@
 """Passages that repeat across documents, wherever in a text they stand.
 
-Texts are read as short overlapping paragraphs of PARAGRAPH words. They begin at words that are
-chosen by their surroundings alone (the least hash among SPREAD neighbours), so that two copies of a
-passage of PARAGRAPH + SPREAD words or more always have a paragraph in common. Paragraphs meet in
-MinHash bands, are compared exactly, and form components, of which one copy stays.
+A passage repeats where RUN words in a row are the same in two documents. Any two copies of PASSAGE
+words or more have such a run in common, even edited ones, as long as their sets of five-word
+shingles are 80 % equal. Equal runs have equal hashes, so a group of copies needs no comparison of pairs,
+however large it is.
+
+To spare hashing every run of every text, texts are first marked at ANCHOR words in a row that are
+chosen by their surroundings alone: every run holds at least one anchor, the same in all its copies. Only runs
+around anchors that two documents share are then looked at.
 """
 
 from __future__ import annotations
@@ -12,28 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastery.llm.grouping import components, first_partners
-from mastery.llm.hashing import BASE, WordHasher, mixed, windowed
+from mastery.llm.hashing import WordHasher, mixed
 from mastery.llm.language import slices
 from mastery.llm.tables import kept
 
-PARAGRAPH, SPREAD = 26, 24
-SHINGLE = 5
-
-
-def tuned_bands(similarity: float, recall: float, rows: int) -> int:
-    """The fewest bands of ``rows`` hashes that find a passage whose copies are so similar with at least that recall.
-
-    A passage long enough to be certain of one common paragraph has two as a rule, and one is enough.
-    """
-    bands = 1
-    while 1 - (1 - similarity**rows) ** (2 * bands) < recall:
-        bands += 1
-    return bands
+PASSAGE, RUN = 50, 24
+ANCHOR = 12
+SPREAD = RUN - ANCHOR + 1  # anchors that lie in a run
 
 
 def sliding(x: np.ndarray, size: int, least: np.ufunc = np.minimum) -> np.ndarray:
@@ -46,123 +38,84 @@ def sliding(x: np.ndarray, size: int, least: np.ufunc = np.minimum) -> np.ndarra
     return x
 
 
-def paragraphs_of(hasher: WordHasher, texts: list[str], bands: int, rows: int) -> dict[str, np.ndarray]:
-    """Every paragraph of the texts: its text, start and end in code points, hash, and band keys."""
-    words, first, start, end, data = hasher(texts)
-    shingles = windowed(words, SHINGLE)
-    lowest = np.concatenate([np.zeros(SPREAD - 1, np.uint64), sliding(shingles, SPREAD), np.zeros(SPREAD - 1, np.uint64)]) if len(shingles) >= SPREAD else np.zeros(0, np.uint64)
-    # A word is chosen if its hash is the least of any window that holds it.
-    chosen = np.flatnonzero(sliding(lowest, SPREAD, np.maximum) == shingles) if len(lowest) else np.zeros(0, np.int64)
-    # Where one word repeats, neighbours tie; of such a run every SPREADth is enough.
-    run = np.flatnonzero(np.concatenate([[True], shingles[chosen[1:]] != shingles[chosen[:-1]]])) if len(chosen) else chosen
-    nth = np.arange(len(chosen)) - np.repeat(run, np.diff(np.append(run, len(chosen))))
-    chosen = chosen[nth % SPREAD == 0]
-    text = np.searchsorted(first, chosen, side="right") - 1
-    inside = chosen + PARAGRAPH <= first[text + 1]
-    chosen, text = chosen[inside], text[inside]
-    body = np.zeros(len(chosen), np.uint64)
-    for i in range(PARAGRAPH):
-        body = body * np.uint64(BASE) + words[chosen + i]
-    keys = []
-    for band in range(bands):
-        key = np.full(len(chosen), band + 1, np.uint64)
-        for row in range(rows):
-            seed = mixed(np.array([band * rows + row + 1], np.uint64))
-            key = mixed(key * np.uint64(BASE) + sliding(mixed(shingles ^ seed), PARAGRAPH - SHINGLE + 1)[chosen])
-        keys.append(key.view(np.int64))
-    points = np.cumsum((data & 0xC0) != 0x80)  # code points up to each byte, itself included
-    sizes = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return {
-        "text": text, "start": points[start[chosen]] - 1 - sizes[text], "end": points[end[chosen + PARAGRAPH - 1] - 1] - sizes[text],
-        "body": mixed(body).view(np.int64), "keys": np.array(keys, np.int64).T.reshape(-1, bands),
-    }
-
-
-def similarities(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity of the sets in each row of ``a`` and of ``b``; a number may repeat in a row."""
-    both, sizes = [], []
-    for side, x in enumerate((a, b)):
-        x = np.sort(x.astype(np.int64), axis=1)
-        again = np.concatenate([np.zeros((len(x), 1), bool), x[:, 1:] == x[:, :-1]], axis=1)
-        both.append(np.where(again, -1 - side - 2 * np.arange(x.shape[1]), x))  # a repeat gets a number of its own
-        sizes.append((~again).sum(1))
-    both = np.sort(np.concatenate(both, axis=1), axis=1)
-    shared = (both[:, 1:] == both[:, :-1]).sum(1)
-    return shared / (sizes[0] + sizes[1] - shared)
-
-
-def checked(near: DataFrame, paragraphs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """Those of the links (id, head) whose paragraphs are similar in fact, read from the texts again."""
-    asked = near.select("id").unionByName(near.select(F.col("head").alias("id"))).distinct()
-    parts = F.sort_array(F.collect_list(F.struct("start", "id"))).alias("parts")
-    asked = paragraphs.join(asked, "id").groupBy("doc_id").agg(parts).select("doc_id", F.col("parts.start").alias("starts"), F.col("parts.id").alias("ids"))
-
-    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher()
-        for batch in batches:
-            for part in slices(batch["text"], 1 << 20):
-                docs = batch.iloc[part]
-                texts = docs["text"].tolist()
-                words, first, start, _, data = hasher(texts)
-                text = np.repeat(np.arange(len(texts)), np.diff(first))
-                sizes = np.cumsum([0, *(len(t) + 1 for t in texts)])
-                place = (text << 32) + np.cumsum((data & 0xC0) != 0x80)[start] - 1 - sizes[text]
-                wanted = (np.repeat(np.arange(len(texts)), docs["starts"].str.len()) << 32) + np.concatenate(docs["starts"].tolist())
-                sets = windowed(words, SHINGLE)[np.searchsorted(place, wanted)[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)].astype(np.uint32)
-                yield pd.DataFrame({"id": np.concatenate(docs["ids"].tolist()), "words": [row.tobytes() for row in sets]})
+def run_hashes(hasher: WordHasher, words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` words in a row, by running sums."""
+    n = max(0, len(words) - size + 1)
+    terms = words * hasher.power[: len(words)]
+    sums = np.cumsum(terms)
+    return mixed((sums[size - 1 :] - sums[:n] + terms[:n]) * hasher.inverse[:n])
 
-    words = kept(documents.select("doc_id", "text").join(asked, "doc_id").mapInPandas(shingle, "id long, words binary"), "paragraph-words")
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[c]), np.uint32).reshape(len(batch), -1) for c in ("words", "other"))
-                yield batch.loc[similarities(a, b) >= similarity, ["id", "head"]]
+def anchors_of(hasher: WordHasher, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, text and hash of every anchor: those whose hash is the least of any run that holds them."""
+    hashes = run_hashes(hasher, words, ANCHOR)
+    if len(hashes) < SPREAD:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    edge = np.zeros(SPREAD - 1, np.uint64)
+    lowest = np.concatenate([edge, sliding(hashes, SPREAD), edge])
+    chosen = np.flatnonzero(sliding(lowest, SPREAD, np.maximum) == hashes)
+    text = np.searchsorted(first, chosen, side="right") - 1
+    inside = chosen + ANCHOR <= first[text + 1]
+    return chosen[inside], text[inside], hashes[chosen[inside]].view(np.int64)
+
 
-    pairs = near.join(words, "id").join(words.select(F.col("id").alias("head"), F.col("words").alias("other")), "head")
-    return kept(pairs.mapInPandas(compare, "id long, head long"), "similar-paragraphs")
+def runs_around(anchors: np.ndarray, text: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """First words of all runs that hold one of the anchors and lie within its text."""
+    low, high = np.maximum(anchors + ANCHOR - RUN, first[text]), np.minimum(anchors, first[text + 1] - RUN)
+    low, high = low[high >= low], high[high >= low]
+    n = int(first[-1]) + 1
+    return np.flatnonzero(np.cumsum(np.bincount(low, minlength=n) - np.bincount(high + 1, minlength=n)) > 0)
 
 
-def find_repeated_passages(documents: DataFrame, similarity: float = 0.8, recall: float = 0.98) -> DataFrame:
+def find_repeated_passages(documents: DataFrame) -> DataFrame:
     """Spans of text that repeat a passage of another document, which keeps it.
 
-    ``documents`` needs doc_id (whole numbers, each expected once) and text. Returns for every span
-    doc_id, start and end (code points, end exclusive), copy_of (the document that keeps the
-    passage, the one with the smallest id) and component_id. Overlapping paragraphs are joined into one span.
-    Texts that are null, empty or shorter than a paragraph have none; an empty table gives no rows.
+    ``documents`` needs doc_id (whole numbers, each expected once; rows without one are left out) and text.
+    Returns for every span doc_id, start and end (code points, end exclusive), copy_of (the document that keeps the
+    passage, the one with the smallest id) and component_id (the same for equal spans). Overlapping
+    runs are joined into one span. Texts that are null, empty or shorter than a run have none; an
+    empty table gives no rows.
     """
-    rows = 3
-    bands = tuned_bands(similarity, recall, rows)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = WordHasher()
+        for batch in batches:
+            for part in slices(batch["text"], 1 << 20):
+                docs = batch.iloc[part]
+                words, first, *_ = hasher(docs["text"].tolist())
+                _, text, key = anchors_of(hasher, words, first)
+                yield pd.DataFrame({"key": key, "doc_id": docs["doc_id"].to_numpy()[text]}).drop_duplicates()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, last = WordHasher(), TaskContext.get().partitionId() << 36
+        hasher = WordHasher()
         for batch in batches:
-            batch["text"] = batch["text"].fillna("")
             for part in slices(batch["text"], 1 << 20):
                 docs = batch.iloc[part]
-                found = paragraphs_of(hasher, docs["text"].tolist(), bands, rows)
-                n = len(found["text"])
-                yield pd.DataFrame(
-                    {"id": last + np.arange(n), "doc_id": docs["doc_id"].to_numpy()[found["text"]], "start": found["start"], "end": found["end"],
-                     "body": found["body"], "keys": list(found["keys"])}
-                )
-                last += n
-
-    columns = "id long, doc_id long, start int, end int, body long, keys array<long>"
-    paragraphs = kept(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(read, columns), "paragraphs")
-    links = kept(first_partners(paragraphs.select(F.explode("keys").alias("key"), "id", "body")), "paragraph-links")
-    near = checked(links.where("not same"), paragraphs, documents, similarity)
-    groups = components(links.where("same").select("id", "head").unionByName(near), "paragraph-components")
-    copies = kept(groups.join(paragraphs.select("id", "doc_id", "start", "end"), "id"), "paragraph-copies")
-    keepers = kept(copies.groupBy("component").agg(F.min("doc_id").alias("copy_of"), F.max("doc_id").alias("last")).where("last > copy_of"), "passage-keepers")
-    removed = copies.join(keepers.drop("last"), "component").where("doc_id != copy_of")
-    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    spans = removed.withColumn("opens", (F.coalesce(reach, F.lit(-1)) < F.col("start")).cast("int"))
-    spans = spans.withColumn("span", F.sum("opens").over(in_text))
-    of_first = F.min_by(F.struct("copy_of", "component"), F.struct("start", "end", "component"))
-    spans = spans.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), of_first.alias("kept"))
-    return spans.select("doc_id", "start", "end", "kept.copy_of", F.col("kept.component").alias("component_id"))
+                texts = docs["text"].tolist()
+                words, first, start, end, data = hasher(texts)
+                at, text, key = anchors_of(hasher, words, first)
+                shared = np.isin(key, np.concatenate(docs["keys"].tolist()))
+                at = runs_around(at[shared], text[shared], first)
+                text = np.searchsorted(first, at, side="right") - 1
+                points = np.cumsum((data & 0xC0) != 0x80)  # code points up to each byte, itself included
+                sizes = np.cumsum([0, *(len(t) + 1 for t in texts)])
+                yield pd.DataFrame({
+                    "key": run_hashes(hasher, words, RUN)[at].view(np.int64), "doc_id": docs["doc_id"].to_numpy()[text], "at": at - first[text],
+                    "start": points[start[at]] - 1 - sizes[text], "end": points[end[at + RUN - 1] - 1] - sizes[text],
+                })
+
+    anchors = kept(texts.mapInPandas(mark, "key long, doc_id long"), "anchors")
+    shared = kept(anchors.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-anchors")
+    asked = kept(anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "anchors-by-document")
+    runs = kept(texts.join(asked, "doc_id").mapInPandas(read, "key long, doc_id long, at int, start int, end int"), "runs")
+    keepers = runs.groupBy("key").agg(F.min("doc_id").alias("copy_of"), F.max("doc_id").alias("last")).where("last > copy_of").drop("last")
+    copies = runs.join(kept(keepers, "passage-keepers"), "key").where("doc_id != copy_of")
+    in_text = Window.partitionBy("doc_id").orderBy("at")
+    opens = F.coalesce(F.col("at") - F.lag("at").over(in_text) >= RUN, F.lit(True))
+    spans = copies.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(in_text))
+    spans = spans.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("key", "copy_of")).alias("kept"))
+    return spans.select("doc_id", "start", "end", "kept.copy_of", F.col("kept.key").alias("component_id"))
 
 
 def without_passages(documents: DataFrame, spans: DataFrame) -> DataFrame:

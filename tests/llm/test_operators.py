@@ -78,6 +78,25 @@ def test_repeated_passages(documents, texts, none):
     assert find_repeated_passages(none).isEmpty()
 
 
+def copies_found(spark, groups):
+    """Spans (doc_id, copy_of, words) found where every group of passages stands in documents of their own, numbered on, amid other prose."""
+    rng = random.Random(6)
+    rows = list(enumerate(f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for group in groups for passage in group))
+    spans = find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return sorted((r.doc_id, r.copy_of, len(rows[r.doc_id][1][r.start : r.end].split())) for r in spans)
+
+
+def with_changed(passage, *places):
+    return " ".join("changed" if i in places else w for i, w in enumerate(passage.split()))
+
+
+def test_copies_are_found_beside_a_merely_related_passage(spark):
+    rng = random.Random(7)
+    passages = [prose(rng, 60) for _ in range(300)]
+    found = copies_found(spark, [(with_changed(p, 12, 30, 48), p, p) for p in passages])
+    assert found == [(3 * i + 2, 3 * i + 1, 60) for i in range(300)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 40)] + [(i, 100) for i in range(101, 150)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "id long, head long"), "test-links").collect())
