@@ -1,8 +1,8 @@
 """Passages that repeat across documents, wherever in a text they stand.
 
-A passage repeats where RUN words in a row are the same in two documents. Any two copies of PASSAGE
-words or more have such a run in common, even edited ones, as long as their sets of five-word
-shingles are 80 % equal. Equal runs have equal hashes, so a group of copies needs no comparison of pairs,
+A passage repeats where RUN words in a row are the same in two documents. Any two copies of 50
+words or more have such a run in common, even edited ones, as long as their sets of SHINGLE
+words in a row are SIMILARITY percent equal. Equal runs have equal hashes, so a group of copies needs no comparison of pairs,
 however large it is.
 
 To spare hashing every run of every text, texts are first marked at ANCHOR words in a row that are
@@ -16,14 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mastery.llm.hashing import WordHasher, mixed
 from mastery.llm.language import slices
 from mastery.llm.tables import kept
 
-PASSAGE, RUN = 50, 24
+RUN = 24
+SHINGLE, SIMILARITY = 5, 80
 ANCHOR = 12
 SPREAD = RUN - ANCHOR + 1  # anchors that lie in a run
 
@@ -67,13 +68,23 @@ def runs_around(anchors: np.ndarray, text: np.ndarray, first: np.ndarray) -> np.
     return np.flatnonzero(np.cumsum(np.bincount(low, minlength=n) - np.bincount(high + 1, minlength=n)) > 0)
 
 
+def continues(in_text: WindowSpec) -> Column:
+    """Whether a span and the one before it are one edited passage: both go on in the same document, and their shingle sets as a whole are similar."""
+    before = lambda name: F.lag(name).over(in_text)
+    gap, of_gap = F.col("at") - before("until"), F.col("head.of_at") - before("tail").of_at - RUN
+    shared = F.col("until") - F.col("at") + before("until") - before("at") - 2 * (SHINGLE - 1)
+    either = shared + gap + of_gap + 2 * (SHINGLE - 1)
+    return (F.col("head.copy_of") == before("tail").copy_of) & (of_gap >= 0) & (100 * shared >= SIMILARITY * either)
+
+
 def find_repeated_passages(documents: DataFrame) -> DataFrame:
     """Spans of text that repeat a passage of another document, which keeps it.
 
     ``documents`` needs doc_id (whole numbers, each expected once; rows without one are left out) and text.
     Returns for every span doc_id, start and end (code points, end exclusive), copy_of (the document that keeps the
     passage, the one with the smallest id) and component_id (the same for equal spans). Overlapping
-    runs are joined into one span. Texts that are null, empty or shorter than a run have none; an
+    runs are joined into one span, and so are runs around an edit if the whole is similar enough; what an
+    edit leaves of a passage's end, if shorter than a run, is not part of the span. Texts that are null, empty or shorter than a run have none; an
     empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
@@ -109,12 +120,19 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     shared = kept(anchors.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-anchors")
     asked = kept(anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "anchors-by-document")
     runs = kept(texts.join(asked, "doc_id").mapInPandas(read, "key long, doc_id long, at int, start int, end int"), "runs")
-    keepers = runs.groupBy("key").agg(F.min("doc_id").alias("copy_of"), F.max("doc_id").alias("last")).where("last > copy_of").drop("last")
-    copies = runs.join(kept(keepers, "passage-keepers"), "key").where("doc_id != copy_of")
+    keepers = runs.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where("last > first.doc_id")
+    keepers = kept(keepers.select("key", F.col("first.doc_id").alias("copy_of"), F.col("first.at").alias("of_at")), "passage-keepers")
+    copies = runs.join(keepers, "key").where("doc_id != copy_of")
     in_text = Window.partitionBy("doc_id").orderBy("at")
     opens = F.coalesce(F.col("at") - F.lag("at").over(in_text) >= RUN, F.lit(True))
     spans = copies.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(in_text))
-    spans = spans.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("key", "copy_of")).alias("kept"))
+    place = F.struct("copy_of", "of_at")
+    spans = spans.groupBy("doc_id", "span").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("key", "copy_of")).alias("kept"), F.min("at").alias("at"),
+        (F.max("at") + RUN).alias("until"), F.min_by(place, "at").alias("head"), F.max_by(place, "at").alias("tail"),
+    )
+    spans = spans.withColumn("opens", F.when(continues(in_text), 0).otherwise(1)).withColumn("passage", F.sum("opens").over(in_text))
+    spans = spans.groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept").alias("kept"))
     return spans.select("doc_id", "start", "end", "kept.copy_of", F.col("kept.key").alias("component_id"))
 
 

@@ -97,6 +97,15 @@ def test_copies_are_found_beside_a_merely_related_passage(spark):
     assert found == [(3 * i + 2, 3 * i + 1, 60) for i in range(300)]
 
 
+def test_edited_passages_are_found_whole(spark):
+    """One word changed in 60, or two in 100, leaves more than 80 % of the shingles."""
+    rng = random.Random(8)
+    places = [(60, (30,)), (54, (26,)), (100, (30, 65)), (100, (45, 71))] * 40
+    groups = [(p, with_changed(p, *at)) for p, at in ((prose(rng, n), at) for n, at in places)]
+    assert all(len(shingles(a, 5) & shingles(b, 5)) >= 0.8 * len(shingles(a, 5) | shingles(b, 5)) for a, b in groups)
+    assert copies_found(spark, groups) == [(2 * i + 1, 2 * i, n) for i, (n, _) in enumerate(places)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 40)] + [(i, 100) for i in range(101, 150)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "id long, head long"), "test-links").collect())
