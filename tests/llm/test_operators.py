@@ -106,6 +106,14 @@ def test_edited_passages_are_found_whole(spark):
     assert copies_found(spark, groups) == [(2 * i + 1, 2 * i, n) for i, (n, _) in enumerate(places)]
 
 
+def test_no_short_near_copy_is_missed(spark):
+    """With one word of 50 changed, wherever it stands, the longer side is found."""
+    rng = random.Random(9)
+    passages = [prose(rng, 50) for _ in range(200)]
+    found = copies_found(spark, [(p, with_changed(p, i % 50)) for i, p in enumerate(passages)])
+    assert [f[:2] for f in found] == [(2 * i + 1, 2 * i) for i in range(200)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 40)] + [(i, 100) for i in range(101, 150)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "id long, head long"), "test-links").collect())
