@@ -114,6 +114,13 @@ def test_no_short_near_copy_is_missed(spark):
     assert [f[:2] for f in found] == [(2 * i + 1, 2 * i) for i in range(200)]
 
 
+def test_copies_with_a_recurring_phrase_are_found(spark):
+    """A fixed label of six words before every 17 others, as in logs and tables."""
+    rng = random.Random(10)
+    passages = [" ".join(f"status of the unit at hand {prose(rng, 17)}" for _ in range(3)) for _ in range(100)]
+    assert copies_found(spark, [(p, p) for p in passages]) == [(2 * i + 1, 2 * i, 69) for i in range(100)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 40)] + [(i, 100) for i in range(101, 150)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "id long, head long"), "test-links").collect())
