@@ -7,11 +7,11 @@ documents and then applied to whole texts, cut into short rows that advance side
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastery.llm.gru import Adam, backward, forward, run, softmax
@@ -96,38 +96,67 @@ def slices(texts: pd.Series, chars: int = 1 << 21) -> Iterator[slice]:
     yield from (slice(a, b) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)
 
 
-def identify_languages(documents: DataFrame, held_out: Column, sample_docs: int = 1500, sample_chars: int = 2000) -> DataFrame:
-    """Predicted language of every document: doc_id, held_out, lang_pred and score.
+def learnt_sample(known: DataFrame, sample_docs: int, least_docs: int) -> pd.DataFrame:
+    """Texts (lang, order, text) of every language in ``known``, which has place (from 0 to 1, by a hash) besides.
 
-    ``documents`` needs doc_id, text and lang. The network learns only from the text and lang of
-    documents that aren't ``held_out`` and have both: at most ``sample_docs`` of them, chosen by a
-    hash, and at most ``sample_chars`` characters from each, starting at a random place. Whole texts are then
-    labelled. Texts that are null or hold no letter get ``und`` and score 0, and so do all when no
-    document is labelled. Repeated rows are each labelled alike.
+    Languages share ``sample_docs`` evenly, but each gets ``least_docs`` if it has them. Only rows with a low place are ranked, so
+    no task holds all documents of a language. Equal rows count once.
     """
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("lowest")).toPandas()
+    if sizes.empty:
+        return pd.DataFrame({"lang": [], "text": []})
+    each = max(least_docs, sample_docs // len(sizes))
+    sizes["reach"] = np.maximum(sizes["lowest"], 2 * each / sizes["n"])
+    reach = known.sparkSession.createDataFrame(sizes[["lang", "reach"]], "lang string, reach double")
+    low = known.join(F.broadcast(reach), "lang").where("place <= reach").dropDuplicates(["lang", "place"])
+    ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+    return ranked.where(F.col("rank") <= each).select("lang", "place", "text").toPandas().sort_values(["place", "lang"])
+
+
+def language_labeller(
+    documents: DataFrame, held_out: Column, sample_docs: int = 1500, sample_chars: int = 2000, least_docs: int = 50
+) -> Callable[[pd.Series], pd.DataFrame]:
+    """A function from texts to lang_pred and score, learnt as identify_languages() tells."""
     spark = documents.sparkSession
-    order = F.xxhash64(F.lit(11), "doc_id")
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(11), "doc_id", "text"), 11) / float(1 << 53)
     start = 1 + F.pmod(F.xxhash64(F.lit(12), "doc_id"), F.greatest(F.length("text") - sample_chars + 1, F.lit(1)))
     known = documents.where(~held_out & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    known = known.select(order.alias("order"), "lang", F.substring("text", start.cast("int"), F.lit(sample_chars)).alias("text"))
-    sample = known.orderBy("order", "text").limit(sample_docs).toPandas()
+    known = known.select(place.alias("place"), "lang", F.substring("text", start.cast("int"), F.lit(sample_chars)).alias("text"))
+    sample = learnt_sample(known, sample_docs, least_docs)
     languages = sorted(sample["lang"].unique())
     weights = train(sample["text"].tolist(), sample["lang"].map(languages.index).tolist(), len(languages)) if languages else {}
     shared = spark.sparkContext.broadcast((languages, weights))
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def label(given: pd.Series) -> pd.DataFrame:
         languages, weights = shared.value
+        given = given.fillna("")
+        best, score = np.full(len(given), UNKNOWN, object), np.zeros(len(given))
+        for part in slices(given):
+            texts = given.iloc[part].tolist()
+            lettered = part.start + np.flatnonzero([bool(languages) and (t[:1].isalpha() or any(map(str.isalpha, t))) for t in texts])
+            if len(lettered):
+                p = document_probabilities(given.iloc[lettered].tolist(), weights)
+                best[lettered], score[lettered] = np.array(languages, object)[p.argmax(1)], p.max(1)
+        return pd.DataFrame({"lang_pred": best, "score": np.minimum(score, 1.0)})
+
+    return label
+
+
+def identify_languages(documents: DataFrame, held_out: Column, **options) -> DataFrame:
+    """Predicted language of every document: doc_id, held_out, lang_pred and score.
+
+    ``documents`` needs doc_id, text and lang. The network learns only from the text and lang of
+    documents that aren't ``held_out`` and have both. It learns every language among them, from about
+    ``sample_docs`` documents in all, but ``least_docs`` of each language that has so many, chosen by a
+    hash, and at most ``sample_chars`` characters from each, starting at a random place. Whole texts are then
+    labelled. Texts that are null or hold no letter get ``und`` and score 0, and so do all when no
+    document is labelled. Repeated rows are each labelled alike.
+    """
+    of_texts = language_labeller(documents, held_out, **options)
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["text"] = batch["text"].fillna("")
-            for part in slices(batch["text"]):
-                rows = batch.iloc[part]
-                texts = rows["text"].tolist()
-                lettered = np.array([bool(languages) and (t[:1].isalpha() or any(map(str.isalpha, t))) for t in texts], bool)
-                best, score = np.full(len(rows), UNKNOWN, object), np.zeros(len(rows))
-                if lettered.any():
-                    p = document_probabilities([t for t, yes in zip(texts, lettered, strict=True) if yes], weights)
-                    best[lettered], score[lettered] = np.array(languages, object)[p.argmax(1)], p.max(1)
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "held_out": rows["held_out"], "lang_pred": best, "score": np.minimum(score, 1.0)})
+            yield pd.concat([batch[["doc_id", "held_out"]], of_texts(batch["text"])], axis=1)
 
     given = documents.select("doc_id", held_out.alias("held_out"), "text")
     kind = given.schema["doc_id"].dataType.simpleString()

@@ -237,6 +237,15 @@ def test_languages_are_told_apart(spark, none):
     assert identify_languages(none, F.lit(False)).isEmpty()
 
 
+def test_a_rare_language_is_learnt(spark):
+    rng = random.Random(11)
+    speak = {"aa": ["kata", "mako", "tika"], "bb": ["strn", "glif", "prust"], "cc": ["ouye", "eyou", "yueo"]}
+    rows = [(i, " ".join(rng.choices(speak[l], k=40)), l) for i, l in enumerate(["aa", "bb"] * 1500 + ["cc"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(table, F.lit(False), sample_docs=60).where("doc_id >= 2990").collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: l for i, _, l in rows[2990:]}
+
+
 def test_toxicity_finds_the_marked_words(spark, none):
     """From 400 labelled documents; a few dozen are too few to tell the mark from chance."""
     rng = random.Random(5)
