@@ -19,6 +19,7 @@ from mastery.llm.tables import kept
 
 QUERY_BLOCK = 1024
 VECTOR_BLOCK = 4096
+LISTS_AT_ONCE = 64
 
 
 def matrix(packed: bytes, rows: int) -> np.ndarray:
@@ -46,6 +47,18 @@ def blocks_of(vectors: DataFrame, blocks: int) -> DataFrame:
     return numbered.withColumn("dims", F.size("codes")).groupBy("block", "dims").applyInPandas(pack, "block long, dims int, ids binary, matrix binary")
 
 
+def best_lists(lists: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best scores per query of LISTS_AT_ONCE neighbouring lists each: (q_block, dims, part, scores, n), with part counted anew."""
+
+    def merge(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
+        scores = np.concatenate([matrix(s, n) for s, n in zip(lists["scores"], lists["n"], strict=True)], axis=1)
+        top = -np.partition(-scores, min(k, scores.shape[1]) - 1)[:, :k]
+        return pd.DataFrame({"q_block": [key[0]], "dims": [key[1]], "part": [key[2]], "scores": [top.tobytes()], "n": [len(top)]})
+
+    groups = lists.withColumn("part", F.floor(F.col("part") / LISTS_AT_ONCE)).groupBy("q_block", "dims", "part")
+    return groups.applyInPandas(merge, "q_block long, dims int, part long, scores binary, n long")
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, sample: int = 256) -> DataFrame:
     """The ``k`` best vectors for every query row: query_id, rank from 1, vec_id and score.
 
@@ -77,15 +90,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
                 scores = matrix(pair.q_matrix, len(asking)) @ matrix(pair.matrix, len(ids))[:sample].T
                 scores[asking[:, None] == ids[None, :sample]] = -np.inf
                 top = -np.partition(-scores, min(k, scores.shape[1]) - 1)[:, :k]
-                yield pd.DataFrame({"q_block": pair.q_block, "dims": pair.dims, "scores": [top.astype(np.float64).tobytes()], "n": len(asking)})
-
-    def cut_off(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
-        scores = np.concatenate([matrix(s, n) for s, n in zip(lists["scores"], lists["n"], strict=True)], axis=1)
-        cut = -np.partition(-scores, k - 1)[:, k - 1] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
-        return pd.DataFrame({"q_block": [key[0]], "dims": [key[1]], "cutoffs": [cut.tobytes()]})
+                yield pd.DataFrame({"q_block": pair.q_block, "dims": pair.dims, "part": pair.block, "scores": [top.astype(np.float64).tobytes()], "n": len(asking)})
 
-    lists = pairs.mapInPandas(first_scores, "q_block long, dims int, scores binary, n long")
-    cutoffs = kept(lists.groupBy("q_block", "dims").applyInPandas(cut_off, "q_block long, dims int, cutoffs binary"), "vector-cutoffs")
+    def cut_off(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for left in batch.itertuples():
+                scores = matrix(left.scores, left.n)
+                cut = scores.min(1) if scores.shape[1] >= k else np.full(len(scores), -np.inf)
+                yield pd.DataFrame({"q_block": [left.q_block], "dims": [left.dims], "cutoffs": [cut.tobytes()]})
+
+    lists, parts = best_lists(pairs.mapInPandas(first_scores, "q_block long, dims int, part long, scores binary, n long"), k), -(-v_blocks // LISTS_AT_ONCE)
+    while parts > 1:
+        lists, parts = best_lists(lists, k), -(-parts // LISTS_AT_ONCE)
+    cutoffs = kept(lists.mapInPandas(cut_off, "q_block long, dims int, cutoffs binary"), "vector-cutoffs")
 
     def enough(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mastery.llm import hashing, language, personal_data, sharding, toxicity
+from mastery.llm import hashing, language, nearest, personal_data, sharding, toxicity
 from mastery.llm.grouping import components, first_partners
 from mastery.llm.jaccard_join import link_near_duplicates
 from mastery.llm.language import identify_languages
@@ -218,6 +218,16 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert not found
 
 
+def test_score_lists_are_merged_in_bounded_groups(spark):
+    scores = np.random.default_rng(12).normal(size=(150, 2, 5))
+    rows = [(0, 8, i, bytearray(x.tobytes()), 2) for i, x in enumerate(scores)]
+    found = nearest.best_lists(spark.createDataFrame(rows, "q_block long, dims int, part long, scores binary, n long"), 5)
+    once = {r.part: np.sort(nearest.matrix(bytes(r.scores), r.n)) for r in found.collect()}
+    assert sorted(once) == [0, 1, 2]
+    for part, top in once.items():
+        assert (top == np.sort(np.concatenate(scores[64 * part : 64 * part + 64], axis=1))[:, -5:]).all()
+
+
 def test_quality_measures_and_verdicts(documents, texts, none):
     for r in judge_quality(documents, sample_rows=20).collect():
         w = WORDS.findall(texts[r.doc_id] or "")
