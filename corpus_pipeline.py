@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from mastery.llm import queries
 from mastery.llm.jaccard_join import link_near_duplicates
-from mastery.llm.language import UNKNOWN, identify_languages
+from mastery.llm.language import language_labeller
 from mastery.llm.mixing import mixed_documents
 from mastery.llm.packing import pack_documents
 from mastery.llm.personal_data import redact_personal_data
-from mastery.llm.tables import kept, read_table
+from mastery.llm.tables import kept, read_table, with_row_keys
 
 # Below this mean probability of its best language a text counts as none of those known.
 LEAST_CERTAIN = 0.4
@@ -27,14 +27,19 @@ LEAST_CERTAIN = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those that no known language fits."""
-    found = identify_languages(docs, F.lit(False)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+    label = F.pandas_udf(language_labeller(docs, F.lit(False)), "lang_pred string, score double")
+    return docs.where(label("text")["score"] >= LEAST_CERTAIN)  # texts of no known language score 0
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by near-equal shingle sets the one with the smallest id stays."""
-    groups = link_near_duplicates(docs, shingle_words=5, similarity=80)
-    return docs.join(groups.where(F.col("component_id") == F.col("doc_id")), "doc_id", "left_semi")
+    rows = with_row_keys(docs, "__row", "numbered-documents")
+    groups = link_near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=5, similarity=80)
+    placed = groups.join(rows.select(F.col("__row").alias("row"), F.col("doc_id").alias("id")), F.col("doc_id") == F.col("row"))
+    # A row without an id stays only where none of its group has one.
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    stays = placed.groupBy("component_id").agg(first).select(F.col("first.row").alias("__row"))
+    return rows.join(stays, "__row", "left_semi").drop("__row")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastery.llm.tables import WORD, kept
+from mastery.llm.tables import WORD, kept, with_row_keys
 
 BUCKET_BITS = 10
 
@@ -81,6 +81,7 @@ def mix_sources(
     block_words: int = 64,
     shards: int = 4,
     seed: int = 17,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -88,14 +89,14 @@ def mix_sources(
     source_size, target (of the source) and taken, which counts repeats: a document's whole words
     once for every full round of its source, and the part that the last round reaches. A null
     source is a source of its own; empty and null texts have size 0 and give nothing; an empty
-    table gives no rows. The same documents and seed give the same mix in any partitioning.
+    table gives no rows. Columns named in ``carry`` are returned too. The same documents and seed give the same mix in any partitioning.
 
     A running total over a source is summed by ranges of the seeded order first, so no source,
     however large, is sorted in one task.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    order = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     sized = kept(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("order")).withColumn(
+        documents.select("doc_id", "source", *carry, word_count(F.col("text")).alias("size"), order.alias("order")).withColumn(
             "bucket", F.shiftrightunsigned("order", 64 - BUCKET_BITS)
         ),
         "mix-sizes",
@@ -112,23 +113,24 @@ def mix_sources(
     buckets = buckets.join(quotas, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("source").alias("of"), F.col("bucket").alias("at"), "before", "source_size", "target", "allowance"
     )
-    inside = Window.partitionBy("source", "bucket").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "bucket").orderBy("order", "doc_id", "size", *carry).rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     placed = placed.join(buckets, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("at")))
     rounds = F.when(F.col("source_size") > 0, F.expr("allowance div source_size")).otherwise(0)
     rest = F.col("allowance") - rounds * F.col("source_size") - F.col("before") - F.col("inside")
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))
-    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", *carry, "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each as often as the mix takes its words, to the nearest whole number.
 
-    Takes the options of :func:`mix_sources` and keeps the columns of ``documents``, in which a
-    doc_id is expected once. Documents without words carry no weight in any mix and are left out.
+    Takes the options of :func:`mix_sources` and keeps the columns of ``documents``. Rows with
+    the same doc_id, or none, are documents of their own. Documents without words carry no weight in any mix and are left out.
     """
-    shares = mix_sources(documents, **options).where("taken > 0")
+    rows = with_row_keys(documents, "__row", "numbered-documents")
+    shares = mix_sources(rows, carry=("__row",), **options).where("taken > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = shares.select(F.col("doc_id").alias("__of"), copies.alias("__copies")).where("__copies > 0")
-    repeated = documents.join(copies, F.col("doc_id") == F.col("__of")).drop("__of")
+    copies = shares.select("__row", copies.alias("__copies")).where("__copies > 0")
+    repeated = rows.join(copies, "__row").drop("__row")
     return repeated.withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastery.session import new_run_dir
 
@@ -33,3 +34,8 @@ def kept(rows: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def with_row_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` stored with a unique whole number for each in the column ``key``, whatever their own ids are."""
+    return kept(rows.withColumn(key, F.monotonically_increasing_id()), name)

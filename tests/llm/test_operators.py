@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -272,3 +273,17 @@ def test_word_hashes_ignore_place_and_case():
     hasher = hashing.WordHasher()
     words, first, *_ = hasher(["ab Cd", "", "xx\x0bcd ab"])
     assert first.tolist() == [0, 2, 2, 5] and words[0] == words[4] and words[1] == words[3] and len(set(words.tolist())) == 3
+
+
+def test_stages_keep_rows_with_null_and_repeated_ids(spark):
+    """Three equal rows, two rows that share an id but no text, and two without an id."""
+    rng = random.Random(13)
+    a, b, c, d, e = (prose(rng, 256) for _ in range(5))  # whole blocks, so that the mix takes each once
+    rows = [(1, a), (1, a), (1, a), (2, b), (2, c), (None, d), (None, e)]
+    docs = kept(spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long"), "test-rows")
+    run = lambda name, docs: kept(dict(corpus_pipeline.STAGES)[name](spark, docs, ""), "test-stage")
+    held = lambda docs: sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    every = sorted((i or 0, t) for i, t in rows)
+    assert held(run("language", docs)) == held(run("personal data", docs)) == held(run("mixing", docs)) == every
+    assert held(run("near duplicates", docs)) == sorted(set(every))
+    assert run("packing", docs).groupBy("doc_id").agg(F.sum("length")).count() == 3
