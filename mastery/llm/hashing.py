@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -21,13 +21,14 @@ class WordHasher:
     """64-bit hashes of all words of texts, with A-Z in lower case.
 
     A word is a longest run without space, tab, line feed, vertical tab, form feed or carriage
-    return. Running sums over the bytes of a batch give all its words' hashes together.
+    return, or without any of the byte values ``spaces``. Running sums over the bytes of a batch give
+    all its words' hashes together.
     """
 
-    def __init__(self):
+    def __init__(self, spaces: Sequence[int] = SPACES):
         self.value = mixed(np.arange(1, 257, dtype=np.uint64))
         self.value[65:91] = self.value[97:123]
-        self.space = np.isin(np.arange(256), SPACES)
+        self.space = np.isin(np.arange(256), spaces)
         self.power = self.inverse = np.ones(1, np.uint64)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

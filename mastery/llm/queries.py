@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastery.llm.alignment import align_tokens
 from mastery.llm.jaccard_join import link_near_duplicates
 from mastery.llm.language import identify_languages
 from mastery.llm.mixing import mix_sources
@@ -18,10 +19,13 @@ from mastery.llm.nearest import nearest_vectors
 from mastery.llm.packing import pack_documents
 from mastery.llm.passages import find_repeated_passages
 from mastery.llm.personal_data import find_personal_data
+from mastery.llm.phrases import find_phrases
 from mastery.llm.quality import judge_quality
 from mastery.llm.sharding import assign_shards
 from mastery.llm.tables import read_table
+from mastery.llm.token_files import read_token_files, write_token_files
 from mastery.llm.toxicity import score_toxicity
+from mastery.session import new_run_dir
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -87,3 +91,27 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage that repeats one of another document, and which document keeps it."""
     return find_repeated_passages(read_table(spark, root, "documents"))
+
+
+def token_file_index(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Writes all documents' token ids to files and lists from them where each document lies.
+
+    ``tokenizer`` defaults to byte_bpe_50k.json in $TOKENIZER_DIR.
+    """
+    documents = read_table(spark, root, "documents")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return read_token_files(write_token_files(documents, path, new_run_dir(spark, "token-ids")))
+
+
+def token_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how usual their pairs of tokens are.
+
+    ``folder`` holds byte_bpe_50k.json and piece_bpe_32k.model and defaults to $TOKENIZER_DIR.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return align_tokens(read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return find_phrases(read_table(spark, root, "documents"))
