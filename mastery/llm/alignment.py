@@ -21,31 +21,26 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from mastery.llm.language import slices
-from mastery.llm.tables import kept
+from mastery.llm.byte_level import SpacedWords, byte_alphabet
+from mastery.llm.tables import kept, portions
 
 PARTS = 64
 FAN_IN = 32
 BLOCK = 1 << 16  # pairs that are compressed together
-SLICE = 1 << 22  # characters whose pairs make a run
+SLICE = 1 << 21  # characters whose pairs make a run
 MOST_PIECES = 200_000
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: printable ones for themselves, others from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 def pair_of(a: int, b: int) -> int:
     """One number for a pair of ids. In order, pairs go by part, then by B id, then by A id."""
     return b % PARTS << 48 | b // PARTS << 24 | a
@@ -65,10 +60,10 @@ class Aligner:
     """
 
     def __init__(self, definition: str, model: bytes):
-        self.a, self.b = Tokenizer.from_str(definition), sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a.encode_special_tokens = True
-        alphabet = byte_level_alphabet()
-        self.bytes_a = {i: bytes(alphabet[c] for c in entry) for entry, i in self.a.get_vocab().items() if alphabet.keys() >= set(entry)}
+        tokenizer, alphabet = Tokenizer.from_str(definition), byte_alphabet()
+        tokenizer.encode_special_tokens = True
+        self.a, self.b = SpacedWords(tokenizer), sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.bytes_a = {i: bytes(alphabet[c] for c in entry) for entry, i in tokenizer.get_vocab().items() if alphabet.keys() >= set(entry)}
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.clear()
@@ -81,7 +76,7 @@ class Aligner:
 
     def learn(self, pieces: list[str]) -> None:
         """Align new pieces, with a space before each."""
-        found_a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
+        found_a = self.a(pieces)
         found_b = self.b.encode(pieces, num_threads=1)  # puts the space there by itself
         counts, groups, pairs = [], [], []
         for piece, a, b in zip(pieces, found_a, found_b, strict=True):
@@ -259,28 +254,29 @@ def align_tokens(documents: DataFrame, tokenizer_a: str, model_b: str) -> DataFr
     """
     context = documents.sparkSession.sparkContext
     files = context.broadcast((Path(tokenizer_a).read_text(encoding="utf-8"), Path(model_b).read_bytes()))
-    kind = documents.schema["doc_id"].dataType.simpleString()
     counted = ["n_a", "n_b", "n_groups", "n_links"]
-    columns = {"run": "long", "at": "long", "doc_id": kind, **dict.fromkeys(counted, "long"), "groups_sha256": "string", "part": "int", "pairs": "binary", "records": "binary"}
+    kinds = [("run", "long"), ("at", "long"), *((c, "long") for c in counted), ("groups_sha256", "string"), ("part", "integer"), ("pairs", "binary"), ("records", "binary")]
+    stored_type = documents.select("doc_id").schema
+    for name, kind in kinds:
+        stored_type = stored_type.add(name, kind)
+    schema = to_arrow_schema(stored_type)
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Three kinds of rows: one for each document, one for each part of a run, and one for each run's records."""
-        align, run, rest = Aligner(*files.value), TaskContext.get().partitionId() << 36, dict.fromkeys(columns)
-        for batch in batches:
-            batch["text"] = batch["text"].fillna("")
-            for chosen in slices(batch["text"], SLICE):
-                rows = batch.iloc[chosen]
-                counts, sums, owners, links = align(rows["text"].tolist())
-                yield pd.DataFrame({**rest, "run": run, "at": np.arange(len(rows)), "doc_id": rows["doc_id"].to_numpy(), **dict(zip(counted, counts.T, strict=True)), "groups_sha256": sums})
-                if len(links):
-                    pairs, place = np.unique(links, return_inverse=True)
-                    records, n = np.unique(place << 24 | owners, return_counts=True)
-                    totals = np.bincount(place, minlength=len(pairs))
-                    parts, first = np.unique(pairs >> 48, return_index=True)
-                    runs = [packed(pairs[i:j], totals[i:j]) for i, j in zip(first, [*first[1:], len(pairs)], strict=True)]
-                    yield pd.DataFrame({**rest, "run": run, "part": parts, "pairs": runs})
-                    yield pd.DataFrame({**rest, "run": [run], "records": [packed(records >> 24, records & 0xFFFFFF, n)]})
-                run += 1
+        align, run, rest = Aligner(*files.value), TaskContext.get().partitionId() << 36, dict.fromkeys(schema.names)
+        for rows in portions(batches, SLICE):
+            counts, sums, owners, links = align(rows["text"].tolist())
+            out = [{"at": np.arange(len(rows)), "doc_id": rows["doc_id"].to_numpy(), **dict(zip(counted, counts.T, strict=True)), "groups_sha256": sums}]
+            if len(links):
+                pairs, place = np.unique(links, return_inverse=True)
+                records, n = np.unique(place << 24 | owners, return_counts=True)
+                totals = np.bincount(place, minlength=len(pairs))
+                parts, first = np.unique(pairs >> 48, return_index=True)
+                runs = [packed(pairs[i:j], totals[i:j]) for i, j in zip(first, [*first[1:], len(pairs)], strict=True)]
+                out += [{"part": parts, "pairs": runs}, {"records": [packed(records >> 24, records & 0xFFFFFF, n)]}]
+            for made in out:
+                yield pa.RecordBatch.from_pandas(pd.DataFrame({**rest, **made, "run": run}), schema, preserve_index=False)
+            run += 1
 
     def give_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -293,7 +289,8 @@ def align_tokens(documents: DataFrame, tokenizer_a: str, model_b: str) -> DataFr
                 at = np.unique(owner)
                 yield pd.DataFrame({"run": row.run, "at": at, "n_best": sums[0, at], "count_sum": sums[1, at]})
 
-    stored = kept(documents.select("doc_id", "text").mapInPandas(read, ", ".join(map(" ".join, columns.items()))), "aligned-documents")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    stored = kept(texts.mapInArrow(read, stored_type), "aligned-documents")
     records = stored.where("records is not null").select("run", "records")
     runs, n_runs = stored.where("part is not null").select("part", "run", "pairs"), max(1, records.count())
     found = counts_for_runs(runs, kept(merged_counts(runs, n_runs), "pair-counts"), n_runs)

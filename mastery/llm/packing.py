@@ -44,7 +44,10 @@ class TokenIds:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        found = self._encode(words)
+        # Plain letters make one word for the tokenizer; its model can then be asked directly, which is faster.
+        plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
+        others = iter(self._encode([w for w, p in zip(words, plain, strict=True) if not p]))
+        found = [[t.id for t in self.tokenizer.model.tokenize(w)] if p else next(others) for w, p in zip(words, plain, strict=True)]
         sizes = np.array([len(f) for f in found], np.int64)
         self.number.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])

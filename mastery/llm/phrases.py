@@ -13,7 +13,7 @@ bit sets of fixed size. Two that share a bit only cause needless counting.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastery.llm.hashing import WordHasher, mixed
-from mastery.llm.language import UNKNOWN, slices
-from mastery.llm.tables import kept
+from mastery.llm.language import UNKNOWN
+from mastery.llm.tables import kept, portions
 
 BREAKS = b".,;:!?\n\v\f\r"
 LONGEST = 5
 FILTER_BITS = 26
-SLICE = 1 << 22  # characters counted together in a task
+SLICE = 1 << 22  # bytes counted together in a task
+HASHED_AT_ONCE = 1 << 19
 REACH = 1 / 3  # the first frontier has so many of a language's words; each later one has twice as many
 WORDS_AT_ONCE = 5_000_000  # languages with fewer words are expanded whole at once
 
@@ -46,20 +47,21 @@ class Reader:
             self.languages[lang] = int.from_bytes(hashlib.blake2b(lang.encode("utf-8", "replace"), digest_size=8).digest(), "big")
         return self.languages[lang]
 
-    def __call__(self, texts: list[str], langs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-        """Key of every word, the number of its piece, its text, and where its bytes are."""
-        words, first, start, end, data = self.hasher(texts)
-        text = np.repeat(np.arange(len(texts)), np.diff(first))
-        keys = mixed(words ^ np.array([self._language(lang) for lang in langs], np.uint64)[text])
-        return keys, np.cumsum(self.is_break[data], dtype=np.int64)[start], text, (start, end, data)
-
-
-def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[str]]]:
-    """Texts and their languages, about SLICE characters at a time."""
-    for batch in batches:
-        rows = batch.to_pandas()
-        for part in slices(rows["text"], SLICE):
-            yield rows["text"].iloc[part].tolist(), rows["lang"].iloc[part].tolist()
+    def __call__(self, texts: list[str], langs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, Callable[[np.ndarray], list[str]]]:
+        """Key of every word, the number of its piece, its text, and a function that spells words by their places."""
+        found, pieces, bytes_before, raw = [], 0, 0, []
+        size = np.cumsum([len(t) for t in texts]) // HASHED_AT_ONCE
+        for first, end in zip(edges := np.unique(size, return_index=True)[1], [*edges[1:], len(texts)], strict=True):
+            words, at, start, stop, data = self.hasher(texts[first:end])
+            text = np.repeat(np.arange(first, end), np.diff(at))
+            keys = mixed(words ^ np.array([self._language(lang) for lang in langs[first:end]], np.uint64)[text - first])
+            breaks = np.cumsum(self.is_break[data], dtype=np.int32)
+            found.append((keys, breaks[start] + pieces, text, start + bytes_before, stop + bytes_before))
+            raw.append(data.tobytes())
+            pieces, bytes_before = pieces + int(breaks[-1]), bytes_before + len(data)
+        keys, piece, text, start, stop = (np.concatenate(column) for column in zip(*found, strict=True))
+        whole = b"".join(raw)
+        return keys, piece, text, lambda at: [whole[a:b].lower().decode("utf-8", "replace") for a, b in zip(start[at].tolist(), stop[at].tolist(), strict=True)]
 
 
 def counted_words(texts: DataFrame) -> DataFrame:
@@ -67,15 +69,14 @@ def counted_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = Reader()
-        for texts, langs in parts(batches):
-            keys, _, text, (start, end, data) = read(texts, langs)
+        for rows in portions(batches, SLICE):
+            langs = rows["lang"].tolist()
+            keys, _, text, spell = read(rows["text"].tolist(), langs)
             distinct, at, n = np.unique(keys, return_index=True, return_counts=True)
-            raw = data.tobytes()
-            words = [raw[a:b].lower().decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
-            found = pd.DataFrame({"lang": np.array(langs, object)[text[at]], "word": words, "key": distinct.view(np.int64), "n": n})
+            found = pd.DataFrame({"lang": np.array(langs, object)[text[at]], "word": spell(at), "key": distinct.view(np.int64), "n": n})
             total = found.groupby("lang", as_index=False)["n"].sum().assign(word=None, key=None)
-            for rows in (found, total):
-                yield pa.RecordBatch.from_pandas(rows, schema, preserve_index=False)
+            for counted in (found, total):
+                yield pa.RecordBatch.from_pandas(counted, schema, preserve_index=False)
 
     schema = pa.schema({"lang": pa.string(), "word": pa.string(), "key": pa.int64(), "n": pa.int64()})
     return texts.mapInArrow(count, "lang string, word string, key long, n long").groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
@@ -105,8 +106,8 @@ def counted_pairs(texts: DataFrame, frequent: Broadcast, frontier: Broadcast) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = Reader()
-        for texts, langs in parts(batches):
-            keys, piece, *_ = read(texts, langs)
+        for rows in portions(batches, SLICE):
+            keys, piece, *_ = read(rows["text"].tolist(), rows["lang"].tolist())
             known, near = has(frequent.value, keys), has(frontier.value, keys)
             good = (piece[1:] == piece[:-1]) & known[1:] & known[:-1] & (near[1:] | near[:-1])
             pairs, n = np.unique(paired(keys[:-1][good], keys[1:][good]), return_counts=True)
@@ -123,8 +124,8 @@ def counted_phrases(texts: DataFrame, frequent: Broadcast, frontier: Broadcast,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = Reader()
-        for texts, langs in parts(batches):
-            keys, piece, *_ = read(texts, langs)
+        for rows in portions(batches, SLICE):
+            keys, piece, *_ = read(rows["text"].tolist(), rows["lang"].tolist())
             known, near = has(frequent.value, keys), has(frontier.value, keys)
             linked = (piece[1:] == piece[:-1]) & known[1:] & known[:-1]
             linked &= has(pairs.value, paired(keys[:-1], keys[1:])) | ~(near[1:] | near[:-1])

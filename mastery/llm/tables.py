@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +45,17 @@ def kept(rows: DataFrame, name: str) -> DataFrame:
 def with_row_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
     """``rows`` stored with a unique whole number for each in the column ``key``, whatever their own ids are."""
     return kept(rows.withColumn(key, F.monotonically_increasing_id()), name)
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of Arrow batches in order, with about ``size`` bytes of ``text`` at a time (more only for a single text).
+
+    Only one portion at a time is turned into Python strings.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(ends):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")))
+            yield batch.slice(at, to - at).to_pandas(integer_object_nulls=True)
+            at = to

@@ -20,21 +20,22 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mastery.llm.language import slices
-from mastery.llm.tables import kept
+from mastery.llm.byte_level import SpacedWords
+from mastery.llm.tables import kept, portions
 
 MAGIC = b"IDSEQ001"
 TAIL = "<QQQQQQ"  # id bytes, ids, documents, documents without doc_id, bytes of starts, bytes of doc_ids
-FILE_IDS = 1 << 28
+FILE_IDS, FILE_DOCUMENTS = 1 << 28, 1 << 20  # a file ends when it has as many of either
 BLOCK = 512  # bits for each entry of the rank directory
 MOST_PIECES = 300_000
-CUT = re.compile(r"(?<=\S) (?=\S)")
+CUT = re.compile(r" (?=\S)")
 
 
 class EliasFano:
@@ -145,26 +146,31 @@ class TokenFile:
         return np.frombuffer(raw, f"<u{self.id_bytes}")
 
 
-class PieceIds:
+class TextIds:
     """Token ids of texts for a byte-level tokenizer, which never joins what a single space divides.
 
     Each distinct piece between such spaces is tokenized once and kept until there are MOST_PIECES.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.words, self.known = SpacedWords(Tokenizer.from_str(definition)), {}
+
+    def _split(self, text: str) -> list[str]:
+        """Pieces of ``text``, cut at its spaces unless white space follows."""
+        pieces = text.split(" ")
+        if any(p not in self.known and (not p or p[0].isspace()) for p in pieces[1:]):
+            pieces = CUT.split(text)
+        return pieces
 
     def of(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > MOST_PIECES:
             self.known.clear()
-        split = []
-        for text in texts:
-            first, *rest = CUT.split(text)
-            split.append([(first,), *rest])  # a text's first piece has no space before it
-        new = [p for p in dict.fromkeys(p for pieces in split for p in pieces) if p not in self.known]
-        found = self.tokenizer.encode_batch_fast([p[0] if isinstance(p, tuple) else " " + p for p in new], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found, strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in split]
+        split = [self._split(text) for text in texts]
+        new = [p for p in dict.fromkeys(p for pieces in split for p in pieces[1:]) if p not in self.known]
+        self.known.update((p, np.array(ids, "<u4").tobytes()) for p, ids in zip(new, self.words(new), strict=True))
+        first = self.words.whole([pieces[0] for pieces in split])  # no space before it
+        rest = [b"".join(map(self.known.__getitem__, pieces[1:])) for pieces in split]
+        return [np.concatenate([np.array(a, "<u4"), np.frombuffer(b, "<u4")]) for a, b in zip(first, rest, strict=True)]
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> DataFrame:
@@ -179,25 +185,23 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     id_bytes = 2 if max(Tokenizer.from_str(definition.value).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token_ids, writer, end = PieceIds(definition.value), None, np.array([end_id], "<u4")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_ids, writer, end = TextIds(definition.value), None, np.array([end_id], "<u4")
         task, made = TaskContext.get().partitionId(), 0
 
-        def finished() -> pd.DataFrame:
+        def finished() -> pa.RecordBatch:
             nonlocal writer, made
             writer.close()
-            row = pd.DataFrame({"task": [task], "made": [made], "path": [writer.url], "documents": [len(writer.sizes)], "ids": [writer.ids]})
+            row = pa.RecordBatch.from_pydict({"task": [task], "made": [made], "path": [writer.url], "documents": [len(writer.sizes)], "ids": [writer.ids]})
             writer, made = None, made + 1
             return row
 
-        for batch in batches:
-            for part in slices(batch["text"], 1 << 20):
-                rows = batch.iloc[part]
-                for doc_id, has_id, ids in zip(rows["doc_id"].tolist(), rows["has_id"].tolist(), token_ids.of(rows["text"].tolist()), strict=True):
-                    writer = writer or TokenFileWriter(f"{folder.rstrip('/')}/{task:06d}-{made:04d}-{uuid.uuid4().hex}.ids", id_bytes)
-                    writer.add(doc_id if has_id else None, np.concatenate([ids, end]))
-                    if writer.ids >= FILE_IDS:
-                        yield finished()
+        for rows in portions(batches, 1 << 20):
+            for doc_id, has_id, ids in zip(rows["doc_id"].tolist(), rows["has_id"].tolist(), token_ids.of(rows["text"].tolist()), strict=True):
+                writer = writer or TokenFileWriter(f"{folder.rstrip('/')}/{task:06d}-{made:04d}-{uuid.uuid4().hex}.ids", id_bytes)
+                writer.add(doc_id if has_id else None, np.concatenate([ids, end]))
+                if writer.ids >= FILE_IDS or len(writer.sizes) >= FILE_DOCUMENTS:
+                    yield finished()
         if writer:
             yield finished()
 
@@ -208,7 +212,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     rows = rows.withColumn("by_text", F.xxhash64("text")).withColumn("row", F.monotonically_increasing_id())
     order = ["has_id", "doc_id", "by_text", "row"]
     written = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "has_id", "text")
-    files = kept(written.mapInPandas(write, "task int, made int, path string, documents long, ids long"), "token-files")
+    files = kept(written.mapInArrow(write, "task long, made long, path string, documents long, ids long"), "token-files")
     before = Window.orderBy("task", "made").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     return files.select("path", "documents", "ids", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first_id"))
 

@@ -13,6 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from mastery.llm import alignment, phrases, token_files
+from mastery.llm.byte_level import byte_alphabet
 from mastery.llm.tables import kept
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -88,7 +89,7 @@ def plain_alignment(text, a, b):
     if not text:
         return 0, 0, [], []
     ids_a, ids_b = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
-    alphabet = alignment.byte_level_alphabet()
+    alphabet = byte_alphabet()
     parts_a = [bytes(alphabet[c] for c in a.id_to_token(i)) for i in ids_a]
     parts_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode() for i in ids_b]
     if not b"".join(parts_a) == b"".join(parts_b) == (" " + text).encode():
