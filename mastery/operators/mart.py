@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastery.operators.fences import flag_outlying, outlying_times, time_counts
 from mastery.operators.joins import join_groups
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -194,15 +195,18 @@ def flag_outliers(
     k: float = TUKEY_K,
     fences: DataFrame | None = None,
     partition_col: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The deduplicated lookback of raw answers with ``date_id`` and ``time_outlier_flag``.
 
-    Fences default to exact quartiles over all raw rows of the learner and topic.
+    Fences are exact quartiles over all raw rows of the learner and topic, unless ``fences`` are given. Stored
+    ``counts`` of answer times spare reading those rows.
     """
     rows = dedup_latest_answers(lookback(raw, "answered_at", as_of, days, partition_col))
-    if fences is None:
-        fences = iqr_fences(raw, k)
-    flagged = flag_with_fences(rows, fences, k)
+    if fences is not None:
+        flagged = flag_with_fences(rows, fences, k)
+    else:
+        flagged = flag_outlying(rows, outlying_times(time_counts(raw) if counts is None else counts, k))
     return flagged.select(*ANSWER_FACT_COLUMNS)
 
 

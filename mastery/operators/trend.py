@@ -133,3 +133,38 @@ def log_learning_curve(elapsed: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFr
     return fit.select(
         "user_id_hash", F.col("n").cast("long").alias("n_weeks"), "slope", "intercept", "r2"
     )
+
+
+def backtest_projection(elapsed: DataFrame, min_weeks: int = MIN_WEEKS, level: float = LEVEL) -> DataFrame:
+    """How far forecasts from a learner's first weeks miss the later ones, by forecast distance in weeks.
+
+    From week ``min_weeks`` on, each learner's weeks so far are fitted as in :func:`score_trend` and every later week is forecast as
+    in :func:`project_score`. Returns horizon_weeks, n_forecasts, n_learners, mean_error (forecast minus score), rmse and coverage, the
+    share of scores inside the interval. Sums run on from week to week, so no fit starts anew. Scores have one decimal, hence the
+    sums are whole numbers and exact.
+    """
+    points = elapsed.where(F.col("weekly_expected_score").isNotNull()).select(
+        "user_id_hash", F.col("elapsed_weeks").cast("long").alias("x"), F.round(F.col("weekly_expected_score") * 10).cast("long").alias("y")
+    )
+    weeks = Window.partitionBy("user_id_hash").orderBy("x")
+    so_far, later = weeks.rowsBetween(Window.unboundedPreceding, 0), weeks.rowsBetween(1, Window.unboundedFollowing)
+    total = lambda of, name: F.sum(F.expr(of)).over(so_far).alias(name)
+    fits = points.select(
+        "user_id_hash", F.col("x").alias("last_x"), total("1L", "n"), total("x", "sx"), total("y", "sy"),
+        total("x * x", "sxx"), total("x * y", "sxy"), total("y * y", "syy"), F.collect_list(F.struct("x", "y")).over(later).alias("later"),
+    ).where((F.col("n") >= min_weeks) & (F.size("later") > 0))
+    # n times the centred sums, as exact decimals: a straight line leaves no residue at all.
+    centred = lambda of: F.expr(of).cast("decimal(19,0)")
+    fits = fits.withColumns({"cxx": centred("n * sxx - sx * sx"), "cxy": centred("n * sxy - sx * sy"), "cyy": centred("n * syy - sy * sy")})
+    residual = (F.col("cxx") * F.col("cyy") - F.col("cxy") * F.col("cxy")).cast("double") / (F.col("cxx").cast("double") * F.col("n"))
+    fits = fits.withColumn("s", F.sqrt(residual / (F.col("n") - 2))).withColumn("q", t_quantile(F.lit((1.0 + level) / 2.0), F.col("n") - 2))
+    fits = fits.withColumn("slope", F.col("cxy").cast("double") / F.col("cxx").cast("double"))
+    ahead = fits.select("*", F.inline("later"))
+    from_mean = F.col("x") - F.col("sx") / F.col("n")
+    forecast = F.col("sy") / F.col("n") + F.col("slope") * from_mean
+    half = F.col("q") * F.col("s") * F.sqrt(1 + 1 / F.col("n") + from_mean**2 * F.col("n") / F.col("cxx").cast("double"))
+    errors = ahead.select("user_id_hash", (F.col("x") - F.col("last_x")).alias("horizon_weeks"), ((forecast - F.col("y")) / 10).alias("error"), (half / 10).alias("half"))
+    return errors.groupBy("horizon_weeks").agg(
+        F.count("*").alias("n_forecasts"), F.countDistinct("user_id_hash").alias("n_learners"), F.avg("error").alias("mean_error"),
+        F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"), F.avg((F.abs("error") <= F.col("half") + 1e-6).cast("double")).alias("coverage"),
+    )

@@ -148,43 +148,23 @@ def rank_within_learner(df: DataFrame, order: list, name: str = "rank") -> DataF
     return df.withColumn(name, F.row_number().over(w).cast("long"))
 
 
-def effective_topic_history(dim_topic: DataFrame, release: DataFrame, release_date) -> DataFrame:
-    """Topic attributes with validity ranges: the current dimension until ``release_date``,
-    then the release, with topics the release omits keeping their current attributes.
+def with_dated_weights(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Adds to each fact the weight that its topic had on its date_id.
 
-    ``valid_from`` is inclusive and ``valid_to`` exclusive; NULL means unbounded.
+    ``versions`` has dated catalogue entries (topic_id, effective_from, entry_id, weight). An entry holds until the topic's next
+    one, and of several with the same date the one published last counts. A topic's entries travel as one list, so each fact joins one
+    row by topic_id and picks the latest entry there. Facts from before a topic's first entry drop out, as do unknown topics.
     """
-    start = F.lit(str(release_date)).cast("date")
-    before = dim_topic.select(
-        "topic_id", *TOPIC_ATTRS, F.lit(None).cast("date").alias("valid_from"), start.alias("valid_to")
-    )
-    after_release = release.select(
-        "topic_id", *TOPIC_ATTRS, start.alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
-    )
-    carried = dim_topic.join(release.select("topic_id"), "topic_id", "left_anti").select(
-        "topic_id", *TOPIC_ATTRS, start.alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
-    )
-    return before.unionByName(after_release).unionByName(carried)
-
-
-def with_effective_topics(fact: DataFrame, history: DataFrame) -> DataFrame:
-    """Join each fact to the topic attributes valid on its date_id.
-
-    The history is a small dimension (topics x releases), broadcast after a size check; the
-    join is an equi-join on topic_id with the validity range as a filter, so no fact row is
-    compared with more than the versions of its own topic.
-    """
-    h = history
-    cond = (fact["topic_id"] == h["topic_id"]) & (
-        h["valid_from"].isNull() | (fact["date_id"] >= h["valid_from"])
-    ) & (h["valid_to"].isNull() | (fact["date_id"] < h["valid_to"]))
-    return fact.join(h, cond, "inner").select(fact["*"], *[h[c] for c in TOPIC_ATTRS])
+    entries = F.array_sort(F.collect_list(F.struct("effective_from", "entry_id", "weight"))).alias("_entries")
+    joined = fact.join(versions.groupBy("topic_id").agg(entries), "topic_id")
+    held = F.filter("_entries", lambda entry: entry["effective_from"] <= F.col("date_id"))
+    return joined.withColumn("weight", F.try_element_at(held, F.lit(-1))["weight"]).drop("_entries").where(F.col("weight").isNotNull())
 
 
-def weekly_score_effective(fact: DataFrame, history: DataFrame) -> DataFrame:
+def weekly_score_dated(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Weekly score with every attempt weighted by the topic weight valid on its day."""
     rows = fact.where(~F.col("time_outlier_flag")).select("user_id_hash", "topic_id", "date_id", "is_correct")
-    rows = with_effective_topics(rows, history)
+    rows = with_dated_weights(rows, versions)
     agg = rows.groupBy("user_id_hash", F.trunc("date_id", "week").alias("week_start")).agg(
         F.sum(F.when(F.col("is_correct"), F.col("weight")).otherwise(0.0)).alias("_cw"),
         F.sum("weight").alias("_w"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastery.operators import reports, trend, variance, views
+from mastery.operators import drift, reports, trend, variance, views
 from mastery.functions.rounding import round_half_away_sql
 from mastery.operators.quality import data_quality_checks as quality_checks
 from mastery.plans.context import Tables
@@ -477,18 +477,20 @@ DATA_QUALITY_CHECKS_SQL = (
 )
 
 
-RELEASE_DATE = "2026-03-01"
+def effective_dated_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly scores with each answer weighted by the topic weight valid on its day, from the dated catalogue."""
+    t = Tables(spark, root)
+    return views.weekly_score_dated(t.fact_answer, t.topic_versions)
 
 
-def effective_dated_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly scores with each answer weighted by the topic weight valid on its day.
+def backtest_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Do the forecasts hold? Their errors on weeks that have passed, by how far ahead they looked."""
+    return trend.backtest_projection(_elapsed(Tables(spark, root)))
 
-    The current topic dimension applies before the catalogue release takes effect (here
-    2026-03-01) and the release from then on; topics the release omits keep their weights.
-    """
-    t = Tables(spark, root)
-    history = views.effective_topic_history(t.dim_topic, t.topic_release, RELEASE_DATE)
-    return views.weekly_score_effective(t.fact_answer, history)
+
+def column_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Does last week's data look like that of the four weeks before?"""
+    return drift.column_drift(Tables(spark, root).fact_answer)
 
 
 def requests_to_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -514,3 +516,46 @@ def requests_to_scores(spark: SparkSession, root: str) -> DataFrame:
     refresh_answers(spark, raw, fact_path)
     fact = storage.read_fact(spark, fact_path, "fact_answer")
     return views.expected_score(views.topic_perf(fact, t.dim_topic))
+
+EFFECTIVE_DATED_WEIGHTS_SQL = f"""
+WITH v AS (SELECT topic_id, effective_from, arg_max(weight, entry_id) AS weight FROM topic_versions GROUP BY ALL),
+a AS (
+  SELECT f.user_id_hash, CAST(date_trunc('week', f.date_id) AS DATE) AS week_start,
+         sum(CASE WHEN f.is_correct THEN v.weight ELSE 0 END) AS cw, sum(v.weight) AS w, count(*) AS n_attempt
+  FROM (SELECT * FROM fact_answer WHERE NOT time_outlier_flag) f
+  ASOF JOIN v ON f.topic_id = v.topic_id AND f.date_id >= v.effective_from
+  GROUP BY 1, 2)
+SELECT user_id_hash, week_start, CASE WHEN w <> 0 THEN {_R('100 * cw / w', 1)} END AS weekly_expected_score, n_attempt
+FROM a
+"""
+
+_DRIFT_SHARES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS v, {order} AS o, date_id >= DATE '2026-03-25' AS r FROM d"
+    for c, order in (("topic_id", 0), ("is_correct", 0), ("time_sec", "time_sec"), ("confidence", "confidence"), ("device", 0))
+)
+
+COLUMN_DRIFT_SQL = f"""
+WITH d AS (SELECT * FROM fact_answer WHERE date_id >= DATE '2026-02-25' AND date_id < DATE '2026-04-01'),
+s AS ({_DRIFT_SHARES_SQL}),
+t AS (SELECT column_name, count(*) FILTER (r) AS nr, count(*) FILTER (NOT r) AS nb,
+             count(v) FILTER (r) AS kr, count(v) FILTER (NOT r) AS kb FROM s GROUP BY 1),
+c AS (SELECT column_name, v, o, count(*) FILTER (r) AS cr, count(*) FILTER (NOT r) AS cb FROM s WHERE v IS NOT NULL GROUP BY ALL),
+g AS (SELECT column_name, abs(cr / kr - cb / kb) AS gap,
+             abs(sum(cr) OVER w / kr - sum(cb) OVER w / kb) AS step
+      FROM c JOIN t USING (column_name) WINDOW w AS (PARTITION BY column_name ORDER BY o)),
+h AS (SELECT column_name, CASE WHEN column_name IN ('time_sec', 'confidence') THEN max(step) ELSE sum(gap) / 2 END AS shift FROM g GROUP BY 1)
+SELECT column_name, nr AS n_recent, nb AS n_before, (nr - kr) / nr AS null_share_recent, (nb - kb) / nb AS null_share_before, shift
+FROM t LEFT JOIN h USING (column_name)
+"""
+
+BACKTEST_PROJECTION_SQL = f"""
+WITH e AS (SELECT * FROM ({ELAPSED_WEEKS_SQL}) WHERE weekly_expected_score IS NOT NULL),
+f AS (SELECT a.user_id_hash, a.elapsed_weeks AS last_x, regr_slope(b.weekly_expected_score, b.elapsed_weeks) AS slope,
+             regr_intercept(b.weekly_expected_score, b.elapsed_weeks) AS start
+      FROM e a JOIN e b ON a.user_id_hash = b.user_id_hash AND b.elapsed_weeks <= a.elapsed_weeks
+      GROUP BY 1, 2 HAVING count(*) >= 3),
+p AS (SELECT e.user_id_hash, e.elapsed_weeks - last_x AS horizon_weeks, start + slope * e.elapsed_weeks - e.weekly_expected_score AS error
+      FROM f JOIN e ON e.user_id_hash = f.user_id_hash AND e.elapsed_weeks > last_x)
+SELECT horizon_weeks, count(*) AS n_forecasts, count(DISTINCT user_id_hash) AS n_learners, avg(error) AS mean_error, sqrt(avg(error * error)) AS rmse
+FROM p GROUP BY 1
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastery.operators import dims, reports
 from mastery.plans.context import Tables, run_dir
+from mastery.plans.stored_mart import insert_stored
+from mastery.schemas import TABLES
 from mastery.sources.tables import read_path
 
 
@@ -33,8 +35,11 @@ def merged_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Insert the missing 2025-2026 calendar dates and write the date dimension."""
-    return _write_and_read(spark, merged_calendar(spark, root), "merge_dim_date", "dim_date")
+    """Insert the missing 2025-2026 calendar dates into the stored date dimension; what it has stays as it is."""
+    path = f"{run_dir(spark, 'merge_dim_date')}/dim_date"
+    Tables(spark, root).dim_date.write.parquet(path)
+    insert_stored(spark, path, "dim_date", dims.build_dim_date(spark))
+    return read_path(spark, path, "dim_date")
 
 
 def days_until_exam(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +47,12 @@ def days_until_exam(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_dim_user(spark: SparkSession, root: str) -> DataFrame:
-    """Learners seen in either raw log, written insert-only to the learner dimension."""
+    """Insert the learners seen in either raw log into the stored learner dimension, which starts empty."""
     t = Tables(spark, root)
-    return _write_and_read(spark, dims.fill_dim_user(t.answer_log, t.shakyo_log), "fill_dim_user", "dim_user")
+    path = f"{run_dir(spark, 'fill_dim_user')}/dim_user"
+    spark.createDataFrame([], TABLES["dim_user"]).write.parquet(path)
+    insert_stored(spark, path, "dim_user", dims.fill_dim_user(t.answer_log, t.shakyo_log))
+    return read_path(spark, path, "dim_user")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, over tables registered as views under their

@@ -96,17 +96,18 @@ def _of_known_size(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def refresh_answers(spark: SparkSession, raw: DataFrame, fact_path: str,
-                    as_of=DEFAULT_AS_OF, days: int | None = DEFAULT_DAYS) -> list[Row]:
+def refresh_answers(spark: SparkSession, raw: DataFrame, fact_path: str, as_of=DEFAULT_AS_OF,
+                    days: int | None = DEFAULT_DAYS, counts: DataFrame | None = None) -> list[Row]:
     """Upsert the flagged lookback into the stored answer fact, rewriting touched partitions only.
 
     A partition is touched when it gains a row or one of its rows changes value. The touched
     dates are bounded by the calendar (the lookback's dates plus the stored dates of resent
     answers), so they are collected and used to prune the partitions that are read and
     rewritten. Returns (date_id, inserted, changed) for each; an empty list means nothing changed.
+    With stored ``counts`` of answer times only the lookback of ``raw`` is read.
     """
     target = storage.read_fact(spark, fact_path, "fact_answer")
-    with _of_known_size(ops.flag_outliers(raw, as_of, days, partition_col=storage.LOG_PARTITION)) as source:
+    with _of_known_size(ops.flag_outliers(raw, as_of, days, partition_col=storage.LOG_PARTITION, counts=counts)) as source:
         held = target.join(source.select("answer_id"), "answer_id", "left_semi")
         held = held.select("answer_id", F.col("date_id").alias("_t_date"), *[F.col(c).alias(f"_t_{c}") for c in ANSWER_UPDATED_COLUMNS])
         src = source.join(held, "answer_id", "left")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from mastery.operators import dims
 from mastery.operators import mart as ops
+from mastery.operators.fences import merge_counts, time_counts
 from mastery.operators.mart import DEFAULT_AS_OF, DEFAULT_DAYS
 from mastery.plans.context import Tables, run_dir
 from mastery.plans.mart import BACKFILL_MART_SQL, refresh_answers, refresh_shakyo
 from mastery.sources import storage
-from mastery.sources.tables import read_path
+from mastery.sources.tables import read_path, stream_table
 
+TIME_COUNTS = "user_id_hash string, topic_id string, time_sec long, n long"
 REPORT = "table_name string, rows_before long, rows_inserted long, rows_changed long, rows_after long"
 
 
@@ -38,21 +40,38 @@ def insert_stored(spark: SparkSession, path: str, name: str, rows: DataFrame) ->
     return inserted, 0
 
 
+def update_time_counts(spark: SparkSession, raw_stream: DataFrame, path: str) -> DataFrame:
+    """Counts the answers that reached the raw log since the last call and returns the counts of all.
+
+    ``raw_stream`` reads the raw answer log as a stream. Its checkpoint under ``path`` knows which files are counted, and each
+    batch writes a part of its own, so that a repeated batch replaces its part and no row counts twice.
+    """
+    spark.createDataFrame([], TIME_COUNTS).write.mode("ignore").parquet(f"{path}/counts/batch=-1")
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        time_counts(rows).write.mode("overwrite").parquet(f"{path}/counts/batch={batch_id}")
+
+    writer = raw_stream.select("user_id_hash", "topic_id", "time_sec").writeStream.foreachBatch(add)
+    writer.option("checkpointLocation", f"{path}/progress").trigger(availableNow=True).start().awaitTermination()
+    return merge_counts(spark.read.schema(TIME_COUNTS).parquet(f"{path}/counts"))
+
+
 def refresh_stored_tables(
     spark: SparkSession, lake: str, raw_answers: DataFrame, raw_shakyo: DataFrame, release: DataFrame,
-    as_of=DEFAULT_AS_OF, days: int | None = DEFAULT_DAYS,
+    as_of=DEFAULT_AS_OF, days: int | None = DEFAULT_DAYS, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the mart stored under ``lake`` (the layout of ``create_tables``) up to date where it lies.
 
     Missing tables are created. Returns for each table its rows before and after, and how many were
-    inserted or changed. A second run with the same inputs changes nothing.
+    inserted or changed. A second run with the same inputs changes nothing. Given the ``counts`` of
+    :func:`update_time_counts`, the answer fact's refresh reads only the lookback of the raw log.
     """
     paths = storage.create_tables(spark, lake)
     count = lambda name: read_path(spark, paths[name], name).count()
     total = lambda changes, what: sum(r[what] for r in changes)
 
     def answers() -> tuple[int, int]:
-        changes = refresh_answers(spark, raw_answers, paths["fact_answer"], as_of, days)
+        changes = refresh_answers(spark, raw_answers, paths["fact_answer"], as_of, days, counts)
         return total(changes, "inserted"), total(changes, "changed")
 
     def drills() -> tuple[int, int]:
@@ -75,7 +94,8 @@ def refresh_stored_mart(spark: SparkSession, root: str) -> DataFrame:
         storage.write_fact(getattr(t, name), f"{lake}/mart/{name}")
     for name in ("dim_topic", "dim_date"):
         getattr(t, name).write.parquet(f"{lake}/mart/{name}")
-    return refresh_stored_tables(spark, lake, t.answer_log, t.shakyo_log, t.topic_release)
+    counts = update_time_counts(spark, stream_table(spark, root, "answer_log"), f"{lake}/mart/answer_times")
+    return refresh_stored_tables(spark, lake, t.answer_log, t.shakyo_log, t.topic_release, counts=counts)
 
 
 def fact_differences(name: str, stored: DataFrame, rebuilt: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -129,6 +129,16 @@ PACKED_QUESTION = _s(
     ("explanation", StringType(), True),
 )
 
+TOPIC_VERSIONS = _s(
+    ("entry_id", StringType(), False),
+    ("topic_id", StringType(), False),
+    ("major_category", StringType(), False),
+    ("minor_category", StringType(), False),
+    ("weight", DoubleType(), False),
+    ("target_pass_rate", DoubleType(), False),
+    ("effective_from", DateType(), False),
+)
+
 TABLES = {
     "answer_requests": REQUESTS,
     "shakyo_requests": REQUESTS,
@@ -138,6 +148,7 @@ TABLES = {
     "fact_shakyo": FACT_SHAKYO,
     "dim_topic": DIM_TOPIC,
     "topic_release": DIM_TOPIC,
+    "topic_versions": TOPIC_VERSIONS,
     "dim_user": DIM_USER,
     "dim_date": DIM_DATE,
     "question_bank": QUESTION_BANK,

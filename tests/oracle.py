@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "answer_requests", "shakyo_requests", "answer_log", "shakyo_log", "fact_answer", "fact_shakyo",
-    "dim_topic", "topic_release", "dim_date", "question_bank",
+    "dim_topic", "topic_release", "topic_versions", "dim_date", "question_bank",
 )
 
 

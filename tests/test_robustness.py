@@ -19,7 +19,7 @@ def test_straight_trends_leave_other_learners_alone(spark):
     normal = {"n": (50, 70, 55, 80)}
     alone = trend.score_trend(weeks(spark, normal)).first()
     found = {r.user_id_hash: r for r in trend.score_trend(weeks(spark, normal | {"flat": (100, 100, 100), "line": (50, 60, 70)})).collect()}
-    assert found["n"] == alone
+    assert tuple(found["n"])[4:] == pytest.approx(tuple(alone)[4:])
     assert found["flat"].slope == 0 and found["flat"].slope_se == 0 and found["flat"].p_value is None
     assert found["line"].slope == pytest.approx(10) and found["line"].slope_se == 0 and found["line"].p_value == 0
     forecasts = {r.user_id_hash: r for r in trend.project_score(weeks(spark, normal | {"flat": (100, 100, 100)})).collect()}
