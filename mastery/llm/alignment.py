@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from mastery.llm.byte_level import SpacedWords, byte_alphabet
-from mastery.llm.tables import kept, portions
+from mastery.llm.tables import kept, made_once, portions
 
 PARTS = 64
 FAN_IN = 32
@@ -253,7 +253,7 @@ def align_tokens(documents: DataFrame, tokenizer_a: str, model_b: str) -> DataFr
     changes, has zeros and an empty checksum. Repeated rows are counted each; an empty table gives no rows.
     """
     context = documents.sparkSession.sparkContext
-    files = context.broadcast((Path(tokenizer_a).read_text(encoding="utf-8"), Path(model_b).read_bytes()))
+    shared = context.broadcast({"files": [Path(tokenizer_a).read_text(encoding="utf-8"), Path(model_b).read_bytes()]})
     counted = ["n_a", "n_b", "n_groups", "n_links"]
     kinds = [("run", "long"), ("at", "long"), *((c, "long") for c in counted), ("groups_sha256", "string"), ("part", "integer"), ("pairs", "binary"), ("records", "binary")]
     stored_type = documents.select("doc_id").schema
@@ -263,7 +263,7 @@ def align_tokens(documents: DataFrame, tokenizer_a: str, model_b: str) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Three kinds of rows: one for each document, one for each part of a run, and one for each run's records."""
-        align, run, rest = Aligner(*files.value), TaskContext.get().partitionId() << 36, dict.fromkeys(schema.names)
+        align, run, rest = made_once(shared, Aligner), TaskContext.get().partitionId() << 36, dict.fromkeys(schema.names)
         for rows in portions(batches, SLICE):
             counts, sums, owners, links = align(rows["text"].tolist())
             out = [{"at": np.arange(len(rows)), "doc_id": rows["doc_id"].to_numpy(), **dict(zip(counted, counts.T, strict=True)), "groups_sha256": sums}]

@@ -38,9 +38,8 @@ class SpacedWords:
             others = iter(self.whole([" " + p for p, m in zip(part, plain, strict=True) if not m]))
             for m in plain:
                 if m:
-                    word = " " + m[1]
-                    coded = "".join(map(self.letters.__getitem__, word.encode()))
-                    out.append([t.id for t in self.model.tokenize(coded)] + self.marks[m[2]])
+                    word = m[1] if m[1].isascii() else "".join(map(self.letters.__getitem__, m[1].encode()))
+                    out.append([t.id for t in self.model.tokenize(self.letters[0x20] + word)] + self.marks[m[2]])
                 else:
                     out.append(next(others))
         return out

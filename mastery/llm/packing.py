@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from mastery.llm.tables import made_once
+
 MOST_WORDS = 400_000
 # Texts outside this set are looked up as they stand: lower-casing them first could compose other characters.
 PLAIN = re.compile(r"[\x00-\x1b\x20-˿]*")
@@ -145,10 +147,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, size:
     Tasks pack on their own and hold only their open windows, at most a few for each fill level.
     """
 
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast({"files": [Path(tokenizer).read_text(encoding="utf-8")]})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token_ids, packer = TokenIds(definition.value), Packer(size)
+        token_ids, packer = made_once(shared, TokenIds), Packer(size)
         sequence, rows = TaskContext.get().partitionId() << 40, []
 
         def put(window: list[Piece]) -> None:

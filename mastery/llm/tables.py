@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from mastery.session import new_run_dir
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
+Made = TypeVar("Made")
+
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -59,3 +63,13 @@ def portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pd.DataFr
             to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")))
             yield batch.slice(at, to - at).to_pandas(integer_object_nulls=True)
             at = to
+
+
+def made_once(shared: Broadcast, make: Callable[..., Made]) -> Made:
+    """``make(*files)`` of a broadcast dictionary with ``files``, made once in each Python worker.
+
+    Workers keep broadcast values from task to task, and with them what such an object has learnt.
+    """
+    if "made" not in shared.value:
+        shared.value["made"] = make(*shared.value["files"])
+    return shared.value["made"]

@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mastery.llm.byte_level import SpacedWords
-from mastery.llm.tables import kept, portions
+from mastery.llm.tables import kept, made_once, portions
 
 MAGIC = b"IDSEQ001"
 TAIL = "<QQQQQQ"  # id bytes, ids, documents, documents without doc_id, bytes of starts, bytes of doc_ids
 FILE_IDS, FILE_DOCUMENTS = 1 << 28, 1 << 20  # a file ends when it has as many of either
 BLOCK = 512  # bits for each entry of the rank directory
-MOST_PIECES = 300_000
+MOST_PIECES = 250_000
 CUT = re.compile(r" (?=\S)")
 
 
@@ -182,11 +182,12 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     documents, ids and first_id, the ids in all files before. An empty table gives no files.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    id_bytes = 2 if max(Tokenizer.from_str(definition.value).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"files": [definition]})
+    id_bytes = 2 if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_ids, writer, end = TextIds(definition.value), None, np.array([end_id], "<u4")
+        token_ids, writer, end = made_once(shared, TextIds), None, np.array([end_id], "<u4")
         task, made = TaskContext.get().partitionId(), 0
 
         def finished() -> pa.RecordBatch:
