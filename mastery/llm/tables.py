@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import numpy as np
@@ -21,6 +22,7 @@ WORD = f"[^{SPACE}]+"
 
 Made = TypeVar("Made")
 
+made_folders: list[str] = []
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,7 +38,9 @@ def kept(rows: DataFrame, name: str) -> DataFrame:
     The shuffle files that led to the rows are of no more use and are dropped at once.
     """
     spark = rows.sparkSession
-    path = f"{new_run_dir(spark, name)}/rows"
+    folder = new_run_dir(spark, name)
+    made_folders.append(folder)
+    path = f"{folder}/rows"
     before = spark.conf.get(CLEAN_UP)
     spark.conf.set(CLEAN_UP, "true")
     try:
@@ -46,6 +50,20 @@ def kept(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Removes at its end what :func:`kept` has stored inside it, but for the last table, which is the result.
+
+    After an error everything stays, for a look at what went wrong.
+    """
+    first = len(made_folders)
+    yield
+    for folder in made_folders[first:-1]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    del made_folders[first:]
+
+
 def with_row_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
     """``rows`` stored with a unique whole number for each in the column ``key``, whatever their own ids are."""
     return kept(rows.withColumn(key, F.monotonically_increasing_id()), name)
