@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before kept and the folder of the tables. Between
 stages the documents are written as Parquet and read again, so a lost executor or a failed run
-never costs more than one stage. All but the last return the columns of ``documents``; the last
+never costs more than one stage; what a stage stored on its way is then removed. All but the last return the columns of ``documents``; the last
 returns the pieces of the packed sequences.
 """
 
@@ -19,7 +19,7 @@ from mastery.llm.language import language_labeller
 from mastery.llm.mixing import mixed_documents
 from mastery.llm.packing import pack_documents
 from mastery.llm.personal_data import redact_personal_data
-from mastery.llm.tables import kept, read_table, with_row_keys
+from mastery.llm.tables import intermediates_removed, kept, read_table, with_row_keys
 
 # Below this mean probability of its best language a text counts as none of those known.
 LEAST_CERTAIN = 0.4
@@ -70,5 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = kept(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+        with intermediates_removed(spark):
+            docs = kept(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
     return docs
