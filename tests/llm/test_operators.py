@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import uuid
 import zlib
 
 import corpus_pipeline
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mastery.llm import hashing, language, nearest, personal_data, sharding, toxicity
+from mastery.llm import hashing, language, nearest, personal_data, sharding, tables, toxicity
 from mastery.llm.grouping import components, first_partners
 from mastery.llm.jaccard_join import link_near_duplicates
 from mastery.llm.language import identify_languages
@@ -287,3 +288,14 @@ def test_stages_keep_rows_with_null_and_repeated_ids(spark):
     assert held(run("language", docs)) == held(run("personal data", docs)) == held(run("mixing", docs)) == every
     assert held(run("near duplicates", docs)) == sorted(set(every))
     assert run("packing", docs).groupBy("doc_id").agg(F.sum("length")).count() == 3
+
+
+def test_the_pipeline_leaves_only_stage_outputs(spark, tmp_path, monkeypatch):
+    rng = random.Random(14)
+    rows = [(i, prose(rng, 300), "en", "s", 0) for i in range(30)]
+    spark.createDataFrame([*rows, (30, rows[0][1], "en", "s", 0)], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/in/documents.parquet")
+    monkeypatch.setattr(tables, "new_run_dir", lambda spark, name: str(tmp_path / "shared" / f"{name}-{uuid.uuid4().hex}"))
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/in")
+    assert pieces.select("doc_id").distinct().count() == 30
+    left = sorted(re.sub("-[0-9a-f]{32}$", "", f.name) for f in (tmp_path / "shared").iterdir())
+    assert left == sorted(f"pipeline-{name.replace(' ', '-')}" for name, _ in corpus_pipeline.STAGES)
