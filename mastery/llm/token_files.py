@@ -34,7 +34,7 @@ MAGIC = b"IDSEQ001"
 TAIL = "<QQQQQQ"  # id bytes, ids, documents, documents without doc_id, bytes of starts, bytes of doc_ids
 FILE_IDS, FILE_DOCUMENTS = 1 << 28, 1 << 20  # a file ends when it has as many of either
 BLOCK = 512  # bits for each entry of the rank directory
-MOST_PIECES = 250_000
+MOST_PIECES = 150_000
 CUT = re.compile(r" (?=\S)")
 
 
@@ -149,11 +149,13 @@ class TokenFile:
 class TextIds:
     """Token ids of texts for a byte-level tokenizer, which never joins what a single space divides.
 
-    Each distinct piece between such spaces is tokenized once and kept until there are MOST_PIECES.
+    Each distinct piece between such spaces is tokenized once and kept. Beyond MOST_PIECES, those that have not been seen
+    since the last such time are forgotten.
     """
 
     def __init__(self, definition: str):
         self.words, self.known = SpacedWords(Tokenizer.from_str(definition)), {}
+        self.older: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
         """Pieces of ``text``, cut at its spaces unless white space follows."""
@@ -164,9 +166,11 @@ class TextIds:
 
     def of(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > MOST_PIECES:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         split = [self._split(text) for text in texts]
         new = [p for p in dict.fromkeys(p for pieces in split for p in pieces[1:]) if p not in self.known]
+        self.known.update((p, self.older[p]) for p in new if p in self.older)
+        new = [p for p in new if p not in self.older]
         self.known.update((p, np.array(ids, "<u4").tobytes()) for p, ids in zip(new, self.words(new), strict=True))
         first = self.words.whole([pieces[0] for pieces in split])  # no space before it
         rest = [b"".join(map(self.known.__getitem__, pieces[1:])) for pieces in split]

@@ -54,6 +54,7 @@ def test_elias_fano_needs_little_room():
 def test_token_files_are_an_exact_round_trip(spark, texts, scratch, monkeypatch):
     """Ids that are negative, repeated or null, and files that are cut early."""
     monkeypatch.setattr(token_files, "FILE_IDS", 5000)
+    monkeypatch.setattr(token_files, "MOST_PIECES", 50)
     ids = [None, None, -7, -7, *range(len(texts) - 4)]
     documents = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").repartition(5)
     files = token_files.write_token_files(documents, BYTE_LEVEL, scratch)
@@ -71,6 +72,13 @@ def test_token_files_are_an_exact_round_trip(spark, texts, scratch, monkeypatch)
     assert last.ids(start, end).tolist() == plain(texts[-1]).tolist()
 
 
+def test_forgotten_words_are_tokenized_again(texts, monkeypatch):
+    monkeypatch.setattr(token_files, "MOST_PIECES", 50)
+    tokenizer, ids = Tokenizer.from_file(BYTE_LEVEL), token_files.TextIds(open(BYTE_LEVEL, encoding="utf-8").read())
+    for text in [t or "" for t in texts + texts[::-1]]:
+        assert ids.of([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_an_incomplete_file_is_refused(scratch):
     writer = token_files.TokenFileWriter(f"{scratch}/cut.ids", 2)
     writer.add(1, np.arange(100))
