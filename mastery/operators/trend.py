@@ -168,3 +168,40 @@ def backtest_projection(elapsed: DataFrame, min_weeks: int = MIN_WEEKS, level: f
         F.count("*").alias("n_forecasts"), F.countDistinct("user_id_hash").alias("n_learners"), F.avg("error").alias("mean_error"),
         F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"), F.avg((F.abs("error") <= F.col("half") + 1e-6).cast("double")).alias("coverage"),
     )
+
+
+def pooled_learning_curve(elapsed: DataFrame, exam_date=EXAM_DATE) -> DataFrame:
+    """Learning curve and exam-day forecast of every learner, leaning on all others where weeks are few.
+
+    Weekly scores are fitted against ln(1 + elapsed weeks). A learner's own slope (null for a single week) is drawn
+    towards the mean of all, the more so the less certain it is compared with how much learners
+    truly differ. Where that can't be told, the own slope stands. The forecast is not clamped.
+    """
+    points = elapsed.where(F.col("weekly_expected_score").isNotNull())
+    x, y = F.log1p(F.col("elapsed_weeks").cast("double")), F.col("weekly_expected_score")
+    start = F.date_sub("week_start", (7 * F.col("elapsed_weeks")).cast("int"))  # that week itself may have no score
+    fits = points.select("user_id_hash", x.alias("x"), y.alias("y"), start.alias("start")).groupBy("user_id_hash").agg(
+        F.count("*").alias("n_weeks"), F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"),
+        F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"), F.min("start").alias("start"),
+    )
+    fits = fits.withColumn("own_slope", F.when(F.col("n_weeks") >= 2, F.try_divide("sxy", "sxx"))).checkpoint()
+    several = fits.where("n_weeks >= 2")
+    residual = F.col("syy") - F.col("own_slope") * F.col("sxy")
+    # On a straight line rounding leaves a residue of no meaning.
+    residual = F.when((F.col("n_weeks") > 2) & (residual > 1e-12 * F.col("syy")), residual).otherwise(0.0)
+    all_ = several.agg(
+        F.count("*").alias("k"), F.try_divide(F.sum(residual), F.sum(F.col("n_weeks") - 2)).alias("s2"),
+        F.sum("sxx").alias("sxx"), F.sum("sxy").alias("sxy"), F.sum(F.col("sxx") ** 2).alias("squares"),
+    ).first()
+    slope = F.col("own_slope")
+    if all_.k >= 2 and all_.s2:
+        apart = several.agg(F.sum(F.col("sxx") * (F.col("own_slope") - all_.sxy / all_.sxx) ** 2)).first()[0]
+        between = max(0.0, (apart / all_.s2 - all_.k + 1) / ((all_.sxx - all_.squares / all_.sxx) / all_.s2))
+        within = all_.s2 / F.col("sxx")
+        trust = 1 / (within + between)
+        mean = several.agg(F.sum(F.col("own_slope") * trust) / F.sum(trust)).first()[0]
+        slope = F.when(F.col("n_weeks") >= 2, (between * F.col("own_slope") + within * mean) * trust).otherwise(mean)
+    x_exam = F.datediff(F.lit(str(exam_date)).cast("date"), "start") / 7
+    fits = fits.withColumn("slope", slope).withColumn("intercept", F.col("mean_y") - F.col("slope") * F.col("mean_x"))
+    forecast = F.when(1 + x_exam > 0, F.col("intercept") + F.col("slope") * F.log1p(x_exam))
+    return fits.select("user_id_hash", "n_weeks", "own_slope", "slope", "intercept", forecast.alias("forecast"))
