@@ -1,17 +1,17 @@
 """Quality rules as a short-circuit cascade of SQL expressions.
 
 Text measures come first, as everybody wants to see them. The rules then run as one chain that
-stops at a document's first failure. A sample tells how long each rule takes and how many
+stops at a document's first failure. A sample tells how much each rule has to read and how many
 documents it rejects; the chain tries those first that reject most for their cost. The order
 changes the work only, never the verdict.
 """
 
 from __future__ import annotations
 
-import time
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastery.llm.tables import SPACE, WORD
@@ -21,7 +21,7 @@ RULES = {
     "mean word length from 2 to 15": "word_chars between 2 * n_words and 15 * n_words",
     "symbols at most a fifth of words": "5 * n_symbols <= n_words",
     "repeated lines at most half of lines": "2 * n_dup_lines <= n_lines",
-    "letters in at least 70 of 100 words": r"10 * regexp_count(text, '[^\\x20\\x09-\\x0D]*\\p{L}[^\\x20\\x09-\\x0D]*') >= 7 * n_words",
+    "letters in at least 70 of 100 words": r"10 * size(filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w rlike '\\p{L}')) >= 7 * n_words",
     "capitals at most half of letters": r"2 * regexp_count(text, '\\p{Lu}') <= regexp_count(text, '\\p{L}')",
     "exclamation marks at most a fifth of words": r"5 * regexp_count(text, '!') <= n_words",
 }
@@ -63,17 +63,15 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def cascade_order(measured: DataFrame, rules: dict[str, str], sample_rows: int) -> list[str]:
-    """Names of ``rules``, those with the most rejections per second on ``sample_rows`` documents first."""
-    sample = measured.limit(sample_rows).persist()
-    try:
-        rows = sample.count()
-        worth = {}
-        for name, rule in rules.items():
-            began = time.perf_counter()
-            rejected = sample.where(f"not ({rule})").count()
-            worth[name] = (rejected + 1) / (rows + 2) / (time.perf_counter() - began)
-    finally:
-        sample.unpersist()
+    """Names of ``rules``, those with the most rejections for their cost on ``sample_rows`` documents first.
+
+    A rule's cost is what it reads: one value for a rule on measures, and all characters once
+    for each time that it goes through the text.
+    """
+    reads = {name: len(re.findall(r"\btext\b", rule)) for name, rule in rules.items()}
+    counts = [F.count_if(~F.expr(rule)).alias(f"rejected_{i}") for i, rule in enumerate(rules.values())]
+    rows, characters, *rejected = measured.limit(sample_rows).agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0)), *counts).first()
+    worth = {name: (n + 1) / (rows + reads[name] * characters + 1) for name, n in zip(rules, rejected, strict=True)}
     return sorted(rules, key=worth.get, reverse=True)
 
 
@@ -82,12 +80,14 @@ def judge_quality(documents: DataFrame, rules: dict[str, str] = RULES, min_words
 
     A document fails at the base when it has fewer than ``min_words`` words or when over half of
     its words lie in repeated windows; otherwise the cascade of ``rules`` decides. ``failed_rule``
-    names a rule that rejected it (null if none did, or the base did). Empty and null texts fail
+    names the first of ``rules``, as they are listed, that it breaks (null if none, or if the base failed). Empty and null texts fail
     at the base; repeated rows are judged each; an empty table gives no rows.
     """
     measured = text_measures(documents)
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     order = cascade_order(measured, rules, sample_rows)
-    chain: Column = reduce(lambda rest, name: F.when(~F.expr(rules[name]), F.lit(name)).otherwise(rest), reversed(order), F.lit(None).cast("string"))
-    judged = measured.withColumn("base_failed", base_failed).withColumn("failed_rule", F.when(~F.col("base_failed"), chain))
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull()).drop("text", "n_lines")
+    passes = reduce(lambda rest, name: F.when(F.expr(rules[name]), rest).otherwise(False), reversed(order), F.lit(True))
+    judged = measured.withColumn("base_failed", base_failed).withColumn("kept", F.when(F.col("base_failed"), False).otherwise(passes))
+    # Only rejected documents are looked at again, in an order that no sample changes.
+    broken = F.coalesce(*(F.when(~F.expr(rule), F.lit(name)) for name, rule in rules.items()))
+    return judged.withColumn("failed_rule", F.when(~F.col("base_failed") & ~F.col("kept"), broken)).drop("text", "n_lines")
