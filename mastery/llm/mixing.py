@@ -1,7 +1,7 @@
 """Mixing sources to target weights with equal blocks of words.
 
 Sources share a budget of words by weight, none beyond ``max_repeats`` times its own size. The
-budget is cut into equal blocks, which Sainte-Laguë apportionment hands out by highest quotients:
+budget is cut into equal blocks, small enough for the smallest target, which Sainte-Laguë apportionment hands out by highest quotients:
 every output shard gets the same whole number of blocks of each source. A source's documents are
 then laid out in a seeded random order, and its blocks are taken from the start of that order,
 beginning anew where it ends.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mastery.llm.tables import WORD, kept, with_row_keys
 
 BUCKET_BITS = 10
+LEAST_BLOCKS = 8  # that the smallest target has in every shard, as long as blocks can be cut so small
 
 
 def word_count(text: Column) -> Column:
@@ -91,6 +92,9 @@ def mix_sources(
     source is a source of its own; empty and null texts have size 0 and give nothing; an empty
     table gives no rows. Columns named in ``carry`` are returned too. The same documents and seed give the same mix in any partitioning.
 
+    A block has ``block_words`` words, or fewer where a source's target is so small that it would
+    otherwise come out at nothing or far from its target.
+
     A running total over a source is summed by ranges of the seeded order first, so no source,
     however large, is sorted in one task.
     """
@@ -104,9 +108,12 @@ def mix_sources(
     # Signed hashes sort as unsigned ones within a bucket, as its rows share their leading bits.
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     targets = source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
-    per_shard = F.round(F.sum("source_size").over(Window.partitionBy()) / (block_words * shards))
-    quotas = apportion(targets, per_shard)
-    allowance = F.least(F.col("quota") * block_words * shards, max_repeats * F.col("source_size"))
+    everything = Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(smallest / (LEAST_BLOCKS * shards))))
+    targets = targets.withColumn("block", block)
+    quotas = apportion(targets, F.round(F.sum("source_size").over(everything) / (F.col("block") * shards)))
+    allowance = F.least(F.col("quota") * F.col("block") * shards, max_repeats * F.col("source_size"))
     quotas = quotas.select(F.col("source").alias("of"), "source_size", "target", allowance.cast("long").alias("allowance"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
