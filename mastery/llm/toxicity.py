@@ -1,7 +1,8 @@
 """Toxicity of texts by a bidirectional gated recurrent network with attention pooling.
 
 A text is read in windows of words that overlap by half. Each word enters as itself, if it is in
-the lexicon, and as its runs of characters from either end, so that unseen forms still count. In
+the lexicon, and as its runs of characters from either end, so that unseen forms still count. A
+word too long for these runs to cover, or a text without spaces, enters as overlapping pieces. In
 each window attention weighs the states of both directions, and a document is as toxic as its most
 toxic window. The network is trained in numpy on a bounded sample of labelled documents.
 """
@@ -25,6 +26,8 @@ WINDOW, STRIDE = 24, 12
 LEXICON = 3000
 RUNS = 1 << 14
 HEADS, TAILS = range(3, 9), range(3, 6)  # lengths in bytes of the runs from the start and the end of a word
+PIECE, STEP = 8, 2  # characters in a piece of a long word, and from one piece to the next
+LONGEST = max(HEADS) + max(TAILS)  # bytes of a word that its runs cover
 MOST_WORDS = 200_000
 EDGES = ".,;:!?\"'()[]{}-*"
 WINDOWS_AT_ONCE = 1024
@@ -34,25 +37,42 @@ class Words:
     """Numbers distinct words from 1, and holds what the network takes in of each; 0 pads short windows."""
 
     def __init__(self, lexicon: dict[str, int]):
-        self.lexicon, self.number = lexicon, {}
+        self.lexicon, self.number, self.pieces = lexicon, {}, {}
         self.lexical, self.runs = np.zeros(1, np.int32), np.zeros((1, len(HEADS) + len(TAILS)), np.int32)
 
     def windows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers in windows (windows, WINDOW) that cover every text whole, and each one's text."""
         split = [text.lower().split() for text in texts]
-        self._add([w for w in dict.fromkeys(w for words in split for w in words) if w not in self.number])
+        new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self.number]
+        self._add(new)
+        self._cut([w for w in new if len(w) > LONGEST // 4])
         parts, owner = [], []
         for i, words in enumerate(split):
-            n = max(1, -(-(len(words) - WINDOW) // STRIDE) + 1)
+            numbers = np.fromiter(map(self.number.__getitem__, words), np.int32, len(words))
+            long = [k for k, w in enumerate(words) if w in self.pieces]
+            if long:
+                between = np.split(numbers, [x for k in long for x in (k, k + 1)])
+                between[1::2] = [self.pieces[words[k]] for k in long]
+                numbers = np.concatenate(between)
+            n = max(1, -(-(len(numbers) - WINDOW) // STRIDE) + 1)
             row = np.zeros(STRIDE * (n - 1) + WINDOW, np.int32)
-            row[: len(words)] = np.fromiter(map(self.number.__getitem__, words), np.int32, len(words))
+            row[: len(numbers)] = numbers
             parts.append(np.lib.stride_tricks.sliding_window_view(row, WINDOW)[::STRIDE])
             owner.append(np.full(n, i))
         return np.concatenate(parts), np.concatenate(owner)
 
+    def _cut(self, words: list[str]) -> None:
+        """Notes the pieces of those words that are neither in the lexicon nor covered by their runs."""
+        bare = {w: w.strip(EDGES) for w in words}
+        long = {w: b for w, b in bare.items() if b not in self.lexicon and len(b.encode("utf-8", "replace")) > LONGEST}
+        # A leading space tells pieces from words.
+        cut = {w: [" " + b[at : at + PIECE] for at in range(0, max(1, len(b) - PIECE + STEP), STEP)] for w, b in long.items()}
+        self._add([p for p in dict.fromkeys(p for pieces in cut.values() for p in pieces) if p not in self.number])
+        self.pieces |= {w: np.fromiter(map(self.number.__getitem__, pieces), np.int32, len(pieces)) for w, pieces in cut.items()}
+
     def _add(self, words: list[str]) -> None:
         self.number.update(zip(words, range(len(self.lexical), len(self.lexical) + len(words)), strict=True))
-        bare = [w.strip(EDGES) for w in words]
+        bare = [w.strip(EDGES + " ") for w in words]
         unknown = len(self.lexicon) + 1
         self.lexical = np.concatenate([self.lexical, np.array([self.lexicon.get(w, unknown) for w in bare], np.int32)])
         raw = [w.encode("utf-8", "replace") for w in bare]

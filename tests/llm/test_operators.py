@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 import uuid
 import zlib
 
@@ -240,6 +241,27 @@ def test_quality_measures_and_verdicts(documents, texts, none):
     assert judge_quality(none).isEmpty()
 
 
+def test_quality_of_very_long_words_and_reruns(spark):
+    """A million digits in a row are judged in seconds, and the named rule depends on the text alone."""
+    rng = random.Random(15)
+    rows = [(0, "7" * 1_000_000 + " " + prose(rng, 60)), (1, " ".join(["12 34!"] * 3 + [str(i) + "!" for i in range(60)])), (2, prose(rng, 80))]
+    judge = lambda n: {r.doc_id: (r.kept, r.failed_rule) for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), sample_rows=n).collect()}
+    began = time.perf_counter()
+    found = judge(3)
+    assert time.perf_counter() - began < 20
+    assert found == judge(0) == judge(1) == {0: (False, "mean word length from 2 to 15"), 1: (False, "letters in at least 70 of 100 words"), 2: (True, None)}
+
+
+def test_small_sources_get_their_share(spark):
+    """Twelve sources of 10 words beside one of 100,000 may be taken three times each."""
+    rows = [(i, "a b c d e f g h i j", f"small{i:02}") for i in range(12)] + [(100 + i, "word " * 100, "z") for i in range(1000)]
+    taken = {}
+    for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken.setdefault((r.source_size, r.target), []).append(r.taken)
+    assert taken.keys() == {(10, 30.0), (100_000, 99_760.0)}
+    assert all(26 <= n <= 30 for n in taken[10, 30.0]) and abs(sum(taken[100_000, 99_760.0]) - 99_760) < 100
+
+
 def test_languages_are_told_apart(spark, none):
     rng = random.Random(4)
     speak = {"aa": ["kata", "mako", "tika"], "bb": ["strn", "glif", "prust"]}
@@ -270,6 +292,20 @@ def test_toxicity_finds_the_marked_words(spark, none):
     assert toxicity.score_toxicity(none, labels.limit(0), F.lit(False)).isEmpty()
 
 
+def test_every_part_of_a_text_without_spaces_counts():
+    words = toxicity.Words({"known": 1})
+    rng = random.Random(16)
+    long = "".join(rng.choices("abcdefgh漢字", k=200))
+    weights = {"words": np.zeros((3, 2)), "runs": np.random.default_rng(1).normal(size=(toxicity.RUNS, 2)), "x": np.eye(2)}
+    seen = set()
+    for at in range(0, 200):
+        windows, owner = words.windows([f"known {long[:at]}X{long[at + 1:]} known"])
+        assert len(windows) > 5 and not owner.any()
+        seen.add(words.inputs(weights)[windows].tobytes())
+    assert len(seen) == 200
+    assert len(words.windows(["known words, und ein Wort"])[0]) == 1 and len(words.windows([""])[0]) == 1
+
+
 def test_word_hashes_ignore_place_and_case():
     hasher = hashing.WordHasher()
     words, first, *_ = hasher(["ab Cd", "", "xx\x0bcd ab"])
