@@ -1,9 +1,11 @@
 """A stored mart refreshed in place, and its audit against the raw logs."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from mastery import schemas
 from mastery.operators import dims
 from mastery.plans import mart as jobs
 from mastery.plans import dimensions, stored_mart
@@ -51,3 +53,15 @@ def test_audit_matches_sql(spark, data_dir):
     answers = found.where("table_name = 'fact_answer'").select("row_id", "difference", "stored_date", "rebuilt_date")
     assert not compare(answers, duck(root), stored_mart.AUDIT_ANSWERS_SQL)
     assert found.where("(difference = 'changed') != (size(changed_columns) > 0)").isEmpty()
+
+
+def test_appending_keeps_every_copy(spark, scratch):
+    """The same two answers appended twice, one of them answered late on the day before."""
+    noon = dt.datetime(2026, 3, 30, 12)
+    rows = [("a", "u", "Q1", "T01", noon, True, 9, None, None, None, None), ("b", "u", "Q1", "T01", dt.datetime(2026, 3, 29, 23, 59), False, 9, None, None, None, None)]
+    rows, path = spark.createDataFrame(rows, schemas.nullable_copy(schemas.ANSWER_LOG)), f"{scratch}/answer_log"
+    for _ in range(2):
+        storage.append_raw(rows, path, "answered_at")
+    stored = storage.read_raw(spark, path, "answer_log").collect()
+    assert sorted((r.answer_id, str(r.log_date)) for r in stored) == [("a", "2026-03-30")] * 2 + [("b", "2026-03-29")] * 2
+    assert len({r.ingested_at for r in stored}) == 2 and all(r.ingested_at > noon for r in stored)
