@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small tables with odd rows. All texts are made up for the tests."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -186,6 +187,17 @@ def test_personal_data_equals_plain_patterns():
     assert personal_data.redacted(text, personal_data.find_spans(text, automaton)) == "IBAN: <account>, see <address>"
 
 
+def test_personal_data_of_every_document(spark, none):
+    """Addresses and numbers are invented or reserved for examples; the umlaut and the emoji shift bytes, not code points."""
+    texts = ["é 😀 ann@host.example, 10.0.0.1", None, "", "card 4111 1111 1111 1111 or +49 30 1234567", "10.0.0.999"]
+    rows = spark.createDataFrame([(i, t, "e") for i, t in enumerate([*texts, texts[0]])], "doc_id long, text string, spans string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(rows).collect()}
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(found.items())] == [(1, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 1), (0, 0, 0, 0), (1, 1, 0, 0)]
+    assert found[0].base_sha256 == found[5].base_sha256 == digest("email:4:20,ip:22:30") and found[1].base_sha256 == found[2].base_sha256 == digest("")
+    assert found[3].base_sha256 == digest("card:5:24,phone:28:42") and personal_data.find_personal_data(none).isEmpty()
+
+
 def test_packing_is_an_exact_round_trip(documents, texts, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = pack_documents(documents, path, size=256).collect()
@@ -241,6 +253,12 @@ def test_quality_measures_and_verdicts(documents, texts, none):
     assert judge_quality(none).isEmpty()
 
 
+def test_symbols_and_repeated_lines_are_counted(spark):
+    rows = [(0, "a#b *\n\n \na#b *\n$%&|<> x\na#b * \na#b *"), (1, None)]
+    found = {r.doc_id: (r.n_symbols, r.n_dup_lines) for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: (14, 2), 1: (0, 0)}
+
+
 def test_quality_of_very_long_words_and_reruns(spark):
     """A million digits in a row are judged in seconds, and the named rule depends on the text alone."""
     rng = random.Random(15)
