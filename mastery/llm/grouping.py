@@ -13,14 +13,14 @@ from mastery.llm.tables import kept
 
 
 def first_partners(rows: DataFrame, keep_keys: bool = False) -> DataFrame:
-    """Links every row to the first one with its key: (key, id, body) become (id, head, same).
+    """Links every row to the first one with its key: (key, id, body) become (id, head).
 
-    With ``keep_keys`` a link is returned for every key that it has, as (key, id, head, same).
+    With ``keep_keys`` a link is returned for every key that it has, as (key, id, head, body, head_body).
 
     ``rows`` should be stored, as they are read twice. They are sorted by key and id over all
     tasks, so that a key with very many rows lies in many tasks; each links its rows to its own first, and these
-    are then linked to the first of all. ``same`` tells whether both bodies are equal. Keys with
-    one row give nothing.
+    are then linked to the first of all. ``body`` is a
+    whole number that rows bring along. Keys with one row give nothing.
     """
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -35,23 +35,23 @@ def first_partners(rows: DataFrame, keep_keys: bool = False) -> DataFrame:
             first = np.concatenate([[0 if head is None else head[1]], ids[at]])[run + 1]
             first_body = np.concatenate([[0 if head is None else head[2]], body[at]])[run + 1]
             linked = ids != first
-            yield pd.DataFrame({"key": key[linked], "id": ids[linked], "head": first[linked], "same": (body == first_body)[linked], "edge": False})
+            yield pd.DataFrame({"key": key[linked], "id": ids[linked], "head": first[linked], "body": body[linked], "head_body": first_body[linked], "edge": False})
             if began:
-                yield pd.DataFrame({"key": key[:1], "id": ids[:1], "head": body[:1], "same": True, "edge": True})
+                yield pd.DataFrame({"key": key[:1], "id": ids[:1], "head": ids[:1], "body": body[:1], "head_body": body[:1], "edge": True})
                 began, opened = False, key[0]
             if len(at):
                 head = (key[at[-1]], ids[at[-1]], body[at[-1]])
         if head is not None and head[0] != opened:
-            yield pd.DataFrame({"key": [head[0]], "id": [head[1]], "head": [head[2]], "same": True, "edge": True})
+            yield pd.DataFrame({"key": [head[0]], "id": [head[1]], "head": [head[1]], "body": [head[2]], "head_body": [head[2]], "edge": True})
 
     placed = rows.select("key", "id", "body").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    found = kept(placed.mapInPandas(link, "key long, id long, head long, same boolean, edge boolean"), "first-partners")
-    # At most two keys of a task reach into its neighbours. Their first rows carry the body in ``head``.
+    found = kept(placed.mapInPandas(link, "key long, id long, head long, body long, head_body long, edge boolean"), "first-partners")
+    # At most two keys of a task reach into its neighbours.
     edges = found.where("edge")
-    hubs = edges.groupBy("key").agg(F.min(F.struct("id", "head")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    across = edges.join(hubs, "key").where("id != hub.id").select("key", "id", F.col("hub.id").alias("head"), (F.col("head") == F.col("hub.head")).alias("same"))
-    links = found.where("not edge").select("key", "id", "head", "same").unionByName(across)
-    return links if keep_keys else links.groupBy("id", "head").agg(F.max("same").alias("same"))
+    hubs = edges.groupBy("key").agg(F.min(F.struct("id", "body")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    across = edges.join(hubs, "key").where("id != hub.id").select("key", "id", F.col("hub.id").alias("head"), "body", F.col("hub.body").alias("head_body"))
+    links = found.where("not edge").select("key", "id", "head", "body", "head_body").unionByName(across)
+    return links if keep_keys else links.select("id", "head").distinct()
 
 
 def components(links: DataFrame, name: str) -> DataFrame:
