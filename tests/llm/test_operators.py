@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mastery.llm import hashing, language, nearest, personal_data, sharding, tables, toxicity
 from mastery.llm.grouping import components, first_partners
-from mastery.llm.jaccard_join import link_near_duplicates
+from mastery.llm.jaccard_join import bitmap, link_near_duplicates, traverse
 from mastery.llm.language import identify_languages
 from mastery.llm.mixing import apportion, mix_sources, mixed_documents
 from mastery.llm.nearest import nearest_vectors
@@ -72,6 +72,19 @@ def test_near_duplicates_equal_brute_force(documents, texts, none):
     assert group[8] == 6 and link_near_duplicates(none).isEmpty()
 
 
+def test_a_tree_with_inner_nodes_loses_no_link(spark):
+    """6000 sets of 20 tokens below one root, of which every 500th equals one far away."""
+    rng = np.random.default_rng(3)
+    sets = rng.integers(0, 1 << 63, (6000, 20), dtype=np.uint64)
+    copies = {(5999 - i, i) for i in range(0, 3000, 500)}
+    for a, b in copies:
+        sets[a] = sets[b]
+    maps = [bitmap(tokens) for tokens in sets]
+    rows = [(1, i, i, i, 20, 25, 20 - int(np.bitwise_count(bits).sum()), bits.tobytes()) for i, bits in enumerate(maps)]
+    documents = spark.createDataFrame(rows, "root long, id long, low long, high long, least long, reach long, beyond long, bits binary")
+    assert {tuple(r) for r in traverse(documents, 80).collect()} == copies
+
+
 def test_repeated_passages(documents, texts, none):
     spans = kept(find_repeated_passages(documents), "test-spans")
     found = {(r.doc_id, r.copy_of): texts[r.doc_id][r.start : r.end] for r in spans.collect()}
