@@ -246,6 +246,23 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert not found
 
 
+def test_nearest_vectors_meet_in_stripes_outside_the_driver(spark, monkeypatch):
+    for name, value in {"QUERY_BLOCK": 4, "VECTOR_BLOCK": 32, "STRIPE": 256, "LEAST_STRIPES": 3}.items():
+        monkeypatch.setattr(nearest, name, value)
+    vectors = np.random.default_rng(4).normal(size=(600, 8)) * np.repeat([0.1, 30, 1e5], 200)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=5, sample=8)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    for i, line in enumerate(plan):  # what is repeated for every stripe must not be gathered in one place
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda x: len(x) - len(x.lstrip(" :+-")) > line.index("BroadcastExchange"), plan[i + 1 :])
+            assert not any("Generate" in x for x in below)
+    codes = np.floor(vectors * 64)
+    rows = found.orderBy("query_id", "rank").collect()
+    expected = [(q, i, codes[i] @ codes[q]) for q in range(0, 600, 20) for i in [i for i in np.lexsort((np.arange(600), -(codes @ codes[q]))) if i != q][:5]]
+    assert [(r.query_id, r.vec_id, r.score) for r in rows] == expected
+
+
 def test_score_lists_are_merged_in_bounded_groups(spark):
     scores = np.random.default_rng(12).normal(size=(150, 2, 5))
     rows = [(0, 8, i, bytearray(x.tobytes()), 2) for i, x in enumerate(scores)]
