@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mastery.llm.hashing import WordHasher, mixed
 from mastery.llm.language import slices
-from mastery.llm.tables import kept
+from mastery.llm.tables import intermediates_removed, kept
 
 RUN = 24
 SHINGLE, SIMILARITY = 5, 80
@@ -116,13 +116,16 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
                     "start": points[start[at]] - 1 - sizes[text], "end": points[end[at + RUN - 1] - 1] - sizes[text],
                 })
 
-    anchors = kept(texts.mapInPandas(mark, "key long, doc_id long"), "anchors")
-    shared = kept(anchors.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-anchors")
-    asked = kept(anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "anchors-by-document")
-    runs = kept(texts.join(asked, "doc_id").mapInPandas(read, "key long, doc_id long, at int, start int, end int"), "runs")
-    keepers = runs.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where("last > first.doc_id")
-    keepers = kept(keepers.select("key", F.col("first.doc_id").alias("copy_of"), F.col("first.at").alias("of_at")), "passage-keepers")
-    copies = runs.join(keepers, "key").where("doc_id != copy_of")
+    # What a step has read is removed after it, as these tables together are larger than the texts.
+    with intermediates_removed(documents.sparkSession):
+        with intermediates_removed(documents.sparkSession):
+            anchors = kept(texts.mapInPandas(mark, "key long, doc_id long"), "anchors")
+            shared = kept(anchors.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-anchors")
+            asked = kept(anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "anchors-by-document")
+            runs = kept(texts.join(asked, "doc_id").mapInPandas(read, "key long, doc_id long, at int, start int, end int"), "runs")
+        keepers = runs.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where("last > first.doc_id")
+        keepers = kept(keepers.select("key", F.col("first.doc_id").alias("copy_of"), F.col("first.at").alias("of_at")), "passage-keepers")
+        copies = kept(runs.join(keepers, "key").where("doc_id != copy_of"), "passage-copies")
     in_text = Window.partitionBy("doc_id").orderBy("at")
     opens = F.coalesce(F.col("at") - F.lag("at").over(in_text) >= RUN, F.lit(True))
     spans = copies.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(in_text))

@@ -383,3 +383,14 @@ def test_the_pipeline_leaves_only_stage_outputs(spark, tmp_path, monkeypatch):
     assert pieces.select("doc_id").distinct().count() == 30
     left = sorted(re.sub("-[0-9a-f]{32}$", "", f.name) for f in (tmp_path / "shared").iterdir())
     assert left == sorted(f"pipeline-{name.replace(' ', '-')}" for name, _ in corpus_pipeline.STAGES)
+
+
+def tables_left(folder):
+    return {re.sub("-[0-9a-f]{32}$", "", f.name) for f in folder.iterdir()}
+
+
+def test_the_passage_search_removes_what_it_has_read(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "new_run_dir", lambda spark, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    spans = find_repeated_passages(documents)
+    assert tables_left(tmp_path) == {"passage-copies"}
+    assert not spans.isEmpty()
