@@ -394,3 +394,10 @@ def test_the_passage_search_removes_what_it_has_read(spark, documents, tmp_path,
     spans = find_repeated_passages(documents)
     assert tables_left(tmp_path) == {"passage-copies"}
     assert not spans.isEmpty()
+
+
+def test_the_near_duplicate_search_removes_its_first_trees(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "new_run_dir", lambda spark, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    groups = link_near_duplicates(documents)
+    assert "first-descent" in tables_left(tmp_path) and not tables_left(tmp_path) & {"tree-roots", "first-partners"}
+    assert groups.count() == documents.count()
