@@ -34,11 +34,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by near-equal shingle sets the one with the smallest id stays."""
     rows = with_row_keys(docs, "__row", "numbered-documents")
-    groups = link_near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=5, similarity=80)
-    placed = groups.join(rows.select(F.col("__row").alias("row"), F.col("doc_id").alias("id")), F.col("doc_id") == F.col("row"))
-    # A row without an id stays only where none of its group has one.
-    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
-    stays = placed.groupBy("component_id").agg(first).select(F.col("first.row").alias("__row"))
+    with intermediates_removed(spark):
+        groups = link_near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=5, similarity=80)
+        placed = groups.join(rows.select(F.col("__row").alias("row"), F.col("doc_id").alias("id")), F.col("doc_id") == F.col("row"))
+        # A row without an id stays only where none of its group has one.
+        first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+        stays = kept(placed.groupBy("component_id").agg(first).select(F.col("first.row").alias("__row")), "rows-that-stay")
     return rows.join(stays, "__row", "left_semi").drop("__row")
 
 

@@ -145,9 +145,10 @@ def exact_links(pairs: DataFrame, documents: DataFrame, shingle_words: int, simi
             yes = [similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), similarity) for a, b in zip(batch["tokens"], batch["other"], strict=True)]
             yield batch.loc[np.array(yes, bool), ["id", "head"]]
 
-    sets = whole_sets(documents, pairs.select("id").unionByName(pairs.select(F.col("head").alias("id"))).distinct(), shingle_words)
-    other = sets.select(F.col("id").alias("head"), F.col("tokens").alias("other"))
-    return kept(pairs.join(sets, "id").join(other, "head").mapInPandas(compare, "id long, head long"), "exact-links")
+    with intermediates_removed(documents.sparkSession):
+        sets = whole_sets(documents, pairs.select("id").unionByName(pairs.select(F.col("head").alias("id"))).distinct(), shingle_words)
+        other = sets.select(F.col("id").alias("head"), F.col("tokens").alias("other"))
+        return kept(pairs.join(sets, "id").join(other, "head").mapInPandas(compare, "id long, head long"), "exact-links")
 
 
 def possible(pairs: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
@@ -310,6 +311,7 @@ def links_within(families: DataFrame, documents: DataFrame, shingle_words: int,
 
     ``families`` are (id, family, component, n). Their documents are compared in pairs of blocks, which hold
     BLOCK_TOKENS tokens (or a single larger set) each, and no pair of documents is written unless it links two components.
+    Most families are one block, which is compared with itself where it is read; only blocks with others in their family are shuffled.
     """
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -345,13 +347,17 @@ def links_within(families: DataFrame, documents: DataFrame, shingle_words: int,
                 links = spanning(((components[i], o_components[j], i, j) for i, j in zip(a, b, strict=True)), linked)
                 yield pd.DataFrame([(ids[i], o_ids[j]) for _, _, i, j in links], columns=["id", "head"], dtype=np.int64)
 
-    placed = families.join(whole_sets(documents, families.select("id"), shingle_words), "id").select("family", "id", "component", "n", "tokens")
-    placed = placed.repartitionByRange("family", "n", "id").sortWithinPartitions("family", "n", "id")
-    blocks = kept(placed.mapInPandas(build, "family long, id long, least long, most long, ids array<long>, components array<long>, sets array<binary>"), "family-blocks")
+    with intermediates_removed(documents.sparkSession):
+        placed = families.join(whole_sets(documents, families.select("id"), shingle_words), "id").select("family", "id", "component", "n", "tokens")
+        placed = placed.repartitionByRange("family", "n", "id").sortWithinPartitions("family", "n", "id")
+        blocks = kept(placed.mapInPandas(build, "family long, id long, least long, most long, ids array<long>, components array<long>, sets array<binary>"), "family-blocks")
     brief = blocks.select("family", "id", "least", "most")
     pairs = brief.join(brief.select("family", *[F.col(c).alias(f"o_{c}") for c in ("id", "least", "most")]), "family")
-    pairs = pairs.where((F.col("id") <= F.col("o_id")) & (100 * F.col("most") >= similarity * F.col("o_least")) & (100 * F.col("o_most") >= similarity * F.col("least")))
-    both = met(pairs.select("id", "o_id"), blocks.select("id", "ids", "components", "sets"))
+    pairs = pairs.where((F.col("id") < F.col("o_id")) & (100 * F.col("most") >= similarity * F.col("o_least")) & (100 * F.col("o_most") >= similarity * F.col("least")))
+    pairs = kept(pairs.select("id", "o_id"), "block-pairs")
+    full = blocks.select("id", "ids", "components", "sets")
+    paired = full.join(pairs.select("id").unionByName(pairs.select(F.col("o_id").alias("id"))).distinct(), "id", "left_semi")
+    both = full.select("*", *[F.col(c).alias(f"o_{c}") for c in full.columns]).unionByName(met(pairs, paired))
     return kept(both.select("ids", "components", "sets", "o_ids", "o_components", "o_sets").mapInPandas(compare, "id long, head long"), "family-links")
 
 
@@ -369,10 +375,13 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
     documents are not all in one component yet. It keeps only as many possible links as connect each family of
     documents, and compares every pair of a family once, so that no list of all pairs is ever written.
     """
-    signed = signatures(documents, shingle_words, similarity)
-    sets = kept(signed.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("id")), "distinct-sets")
-    chosen = signed.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
-    chosen = kept(chosen.dropDuplicates(["id"]), "distinct-signatures")
+    spark = documents.sparkSession
+    with intermediates_removed(spark, results=3):
+        signed = signatures(documents, shingle_words, similarity)
+        keys = kept(signed.select("doc_id", "key", "n"), "set-keys")
+        sets = kept(keys.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("id")), "distinct-sets")
+        chosen = signed.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
+        chosen = kept(chosen.dropDuplicates(["id"]), "distinct-signatures")
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -383,7 +392,7 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
                 place = np.arange(len(tokens)) - np.repeat(np.cumsum(many) - many, many)
                 yield pd.DataFrame({"key": tokens, "id": np.repeat(part["id"].to_numpy(), many), "body": np.repeat(part["n"].to_numpy(), many) << 32 | place})
 
-    with intermediates_removed(documents.sparkSession):
+    with intermediates_removed(spark):
         roots = kept(chosen.select("id", "n", "first").mapInPandas(spread, "key long, id long, body long"), "tree-roots")
         first = kept(first_partners(roots, keep_keys=True), "first-descent")
     size_of = lambda body: F.shiftright(body, 32)  # a body is the size of the set and the root's place in its order
@@ -402,10 +411,13 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
     size, part = F.col("n"), F.col("component")
     leaves = members.join(chosen.select("id", F.col("brief").alias("bits"), "beyond"), "id").select(
         "root", "id", part.alias("low"), part.alias("high"), size.alias("least"), "reach", "beyond", "bits")
-    families = kept(components(traverse(leaves, similarity), "families"), "families").withColumnRenamed("component", "family")
-    families = families.join(known, "id", "left").join(chosen.select("id", "n"), "id").select("id", "family", F.coalesce("component", "id").alias("component"), "n")
-    more = links_within(families, documents, shingle_words, similarity)
+    with intermediates_removed(spark):
+        families = components(traverse(leaves, similarity), "families").withColumnRenamed("component", "family")
+        families = families.join(known, "id", "left").join(chosen.select("id", "n"), "id").select("id", "family", F.coalesce("component", "id").alias("component"), "n")
+        families = kept(families, "family-members")
+    with intermediates_removed(spark):
+        more = links_within(families, documents, shingle_words, similarity)
     groups = components(links.unionByName(more), "document-components")
     found = sets.join(groups, "id", "left").select("key", "n", F.coalesce("component", "id").alias("component_id"))
-    joined = signed.join(kept(found, "set-components"), ["key", "n"], "left")
+    joined = keys.join(kept(found, "set-components"), ["key", "n"], "left")
     return joined.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -401,3 +401,10 @@ def test_the_near_duplicate_search_removes_its_first_trees(spark, documents, tmp
     groups = link_near_duplicates(documents)
     assert "first-descent" in tables_left(tmp_path) and not tables_left(tmp_path) & {"tree-roots", "first-partners"}
     assert groups.count() == documents.count()
+
+
+def test_the_near_duplicate_search_keeps_neither_sets_nor_trees(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "new_run_dir", lambda spark, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    groups = link_near_duplicates(documents)
+    assert not tables_left(tmp_path) & {"signatures", "whole-sets", "tree-nodes", "family-blocks"}
+    assert groups.count() == documents.count()
