@@ -15,70 +15,57 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from mastery.llm.language import slices
+from mastery.llm.piece_ids import PieceIds, encoded, encoded_together
 from mastery.llm.tables import made_once
 
 MOST_WORDS = 400_000
+AT_ONCE = 1 << 22  # characters of text
 # Texts outside this set are looked up as they stand: lower-casing them first could compose other characters.
 PLAIN = re.compile(r"[\x00-\x1b\x20-˿]*")
 SPLIT_DIFFERS = re.compile(r"[\x1c-\x1f]|<\|")
+LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 
 
 class TokenIds:
-    """Token ids of texts for a tokenizer that lower-cases and never joins what white space divides.
+    """Token ids of texts for a tokenizer that lower-cases, marks where words end and never joins what white space divides.
 
     Distinct words are tokenized once and kept until there are MOST_WORDS of them. A final full stop or comma after a
     letter is a token of its own, so words are kept without it.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        # Plain letters make one word for the tokenizer; its model can then be asked directly, which is faster.
-        plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
-        others = iter(self._encode([w for w, p in zip(words, plain, strict=True) if not p]))
-        found = [[t.id for t in self.tokenizer.model.tokenize(w)] if p else next(others) for w, p in zip(words, plain, strict=True)]
-        sizes = np.array([len(f) for f in found], np.int64)
-        self.number.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.array([i for f in found for i in f], np.uint32)])
-
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """Pieces of ``text`` whose ids, one after the other, are those of the text."""
-        if not PLAIN.fullmatch(text):
-            return text.split()
-        return re.sub(r"(?<=[a-z])([.,])(?=\s|$)", r" \1", text.lower()).split()
+        self.tokenizer, self.known = Tokenizer.from_str(definition), PieceIds(self._encode, MOST_WORDS)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Letters alone make one word for the tokenizer, whose last token shows where it ends.
+        letters = np.array([LETTERS.fullmatch(w) is not None for w in words])
+        ids = encoded_together(self.tokenizer, [w for w, plain in zip(words, letters, strict=True) if plain])
+        others = encoded(self.tokenizer, [w for w, plain in zip(words, letters, strict=True) if not plain])
+        sizes = np.zeros(len(words), np.int64)
+        sizes[letters] = np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
+        sizes[~letters] = [len(o) for o in others]
+        together = np.zeros(sizes.sum(), np.uint32)
+        from_letters = np.repeat(letters, sizes)
+        together[from_letters] = ids
+        together[~from_letters] = np.concatenate([np.zeros(0, np.uint32), *others])
+        return together, sizes
 
     def of(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.number) > MOST_WORDS:
-            self._clear()
-        whole = {i: np.array(self._encode([t])[0], np.uint32) for i, t in enumerate(texts) if SPLIT_DIFFERS.search(t)}
-        split = [[] if i in whole else self.words(t) for i, t in enumerate(texts)]
-        new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self.number]
-        if new:
-            self._learn(new)
-        out = []
-        for i, words in enumerate(split):
-            at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-            sizes = self.sizes[at]
-            ends = np.cumsum(sizes)
-            place = np.repeat(self.starts[at] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-            out.append(whole.get(i, self.ids[place]))
-        return out
+        whole = {i: encoded(self.tokenizer, [t])[0] for i, t in enumerate(texts) if SPLIT_DIFFERS.search(t)}
+        rest = pa.array(["" if i in whole else t.lower() if PLAIN.fullmatch(t) else t for i, t in enumerate(texts)], pa.large_string())
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(rest, r"([a-z])([.,])(\s|$)", r"\1 \2\3"))
+        found = self.known.of(words.flatten(), np.cumsum(pc.list_value_length(words).to_numpy()))
+        return [whole.get(i, ids) for i, ids in enumerate(found)]
 
 
 Piece = tuple[object, int, np.ndarray, int]  # doc_id, start in the document, ids, ids of the whole document
@@ -167,9 +154,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, size:
             return out
 
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at : at + 200]
-                for doc_id, ids in zip(part["doc_id"], token_ids.of(part["text"].fillna("").tolist()), strict=True):
+            batch["text"] = batch["text"].fillna("")
+            for at in slices(batch["text"], AT_ONCE):
+                part = batch.iloc[at]
+                for doc_id, ids in zip(part["doc_id"], token_ids.of(part["text"].tolist()), strict=True):
                     ids = np.append(ids, np.uint32(end_id))
                     full = len(ids) // size * size
                     for start in range(0, full, size):

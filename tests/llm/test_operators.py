@@ -408,3 +408,24 @@ def test_the_near_duplicate_search_keeps_neither_sets_nor_trees(spark, documents
     groups = link_near_duplicates(documents)
     assert not tables_left(tmp_path) & {"signatures", "whole-sets", "tree-nodes", "family-blocks"}
     assert groups.count() == documents.count()
+
+
+class CountingTokenizer:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_are_tokenized_together():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_ids = TokenIds(open(path, encoding="utf-8").read())
+    token_ids.tokenizer = counting = CountingTokenizer(token_ids.tokenizer)
+    text = " ".join(f"é{a}{b}ñ" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop")
+    (ids,) = token_ids.of([text])
+    assert counting.texts == 1
+    assert ids.tolist() == counting.tokenizer.encode(text, add_special_tokens=False).ids
