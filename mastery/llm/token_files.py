@@ -21,21 +21,24 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mastery.llm.byte_level import SpacedWords
+from mastery.llm.piece_ids import PieceIds, encoded, encoded_together
 from mastery.llm.tables import kept, made_once, portions
 
 MAGIC = b"IDSEQ001"
 TAIL = "<QQQQQQ"  # id bytes, ids, documents, documents without doc_id, bytes of starts, bytes of doc_ids
 FILE_IDS, FILE_DOCUMENTS = 1 << 28, 1 << 20  # a file ends when it has as many of either
 BLOCK = 512  # bits for each entry of the rank directory
-MOST_PIECES = 150_000
+MOST_PIECES = 400_000
 CUT = re.compile(r" (?=\S)")
+SPACES_MEET = re.compile(r" (?!\S)")
+SPACE_BYTE = "\u0120"  # stands for a space in byte-level vocabularies
 
 
 class EliasFano:
@@ -149,32 +152,41 @@ class TokenFile:
 class TextIds:
     """Token ids of texts for a byte-level tokenizer, which never joins what a single space divides.
 
-    Each distinct piece between such spaces is tokenized once and kept. Beyond MOST_PIECES, those that have not been seen
-    since the last such time are forgotten.
+    Each distinct piece between such spaces is tokenized once and kept until there are MOST_PIECES of them.
     """
 
     def __init__(self, definition: str):
-        self.words, self.known = SpacedWords(Tokenizer.from_str(definition)), {}
-        self.older: dict[str, bytes] = {}
-
-    def _split(self, text: str) -> list[str]:
-        """Pieces of ``text``, cut at its spaces unless white space follows."""
-        pieces = text.split(" ")
-        if any(p not in self.known and (not p or p[0].isspace()) for p in pieces[1:]):
-            pieces = CUT.split(text)
-        return pieces
+        self.tokenizer, self.known = Tokenizer.from_str(definition), PieceIds(self._encode, MOST_PIECES)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces as they are after a space, which belongs to their first token."""
+        single = np.array([" " not in p for p in pieces])
+        ids = encoded_together(self.tokenizer, [p for p, one in zip(pieces, single, strict=True) if one], lead=" ")
+        others = encoded(self.tokenizer, [" " + p for p, one in zip(pieces, single, strict=True) if not one])
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[single] = np.diff(np.flatnonzero(self.opens[ids]), append=len(ids))
+        sizes[~single] = [len(o) for o in others]
+        together = np.zeros(sizes.sum(), np.uint32)
+        from_single = np.repeat(single, sizes)
+        together[from_single] = ids
+        together[~from_single] = np.concatenate([np.zeros(0, np.uint32), *others])
+        return together, sizes
 
     def of(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > MOST_PIECES:
-            self.older, self.known = self.known, {}
-        split = [self._split(text) for text in texts]
-        new = [p for p in dict.fromkeys(p for pieces in split for p in pieces[1:]) if p not in self.known]
-        self.known.update((p, self.older[p]) for p in new if p in self.older)
-        new = [p for p in new if p not in self.older]
-        self.known.update((p, np.array(ids, "<u4").tobytes()) for p, ids in zip(new, self.words(new), strict=True))
-        first = self.words.whole([pieces[0] for pieces in split])  # no space before it
-        rest = [b"".join(map(self.known.__getitem__, pieces[1:])) for pieces in split]
-        return [np.concatenate([np.array(a, "<u4"), np.frombuffer(b, "<u4")]) for a, b in zip(first, rest, strict=True)]
+        if any(SPACES_MEET.search(t) for t in texts):
+            pieces = pa.array([CUT.split(t) if SPACES_MEET.search(t) else t.split(" ") for t in texts], pa.large_list(pa.large_string()))
+        else:
+            pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        ends, flat = np.cumsum(pc.list_value_length(pieces).to_numpy()), pieces.flatten()
+        leads = np.concatenate([[0], ends[:-1]]).astype(np.int64)  # no space before these
+        later = np.ones(len(flat), bool)
+        later[leads] = False
+        first = encoded(self.tokenizer, flat.take(pa.array(leads)).to_pylist())
+        rest = self.known.of(flat.filter(pa.array(later)), ends - np.arange(1, len(texts) + 1))
+        return [np.concatenate(both) for both in zip(first, rest, strict=True)]
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> DataFrame:
@@ -201,7 +213,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
             writer, made = None, made + 1
             return row
 
-        for rows in portions(batches, 1 << 20):
+        for rows in portions(batches, 1 << 22):
             for doc_id, has_id, ids in zip(rows["doc_id"].tolist(), rows["has_id"].tolist(), token_ids.of(rows["text"].tolist()), strict=True):
                 writer = writer or TokenFileWriter(f"{folder.rstrip('/')}/{task:06d}-{made:04d}-{uuid.uuid4().hex}.ids", id_bytes)
                 writer.add(doc_id if has_id else None, np.concatenate([ids, end]))

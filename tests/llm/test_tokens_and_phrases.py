@@ -182,3 +182,18 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, at_once):
     table = spark.createDataFrame(rows, "text string, lang string").repartition(3)
     assert sorted(tuple(r) for r in phrases.find_phrases(table, least=4, top=25).collect()) == plain_phrases(rows, 4, 25)
     assert phrases.find_phrases(table.limit(0)).isEmpty()
+
+
+def test_new_pieces_are_tokenized_together():
+    ids = token_files.TextIds(open(BYTE_LEVEL, encoding="utf-8").read())
+    tokenizer, given = ids.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    ids.tokenizer = Counting()
+    text = "First " + " ".join(f"{a}{b}#1" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop")
+    assert ids.of([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) == 2  # the word without a space before it, and all others
