@@ -17,11 +17,13 @@ import hashlib
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import zstandard
 from pyspark import TaskContext
@@ -41,8 +43,8 @@ MOST_PIECES = 200_000
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
-def pair_of(a: int, b: int) -> int:
-    """One number for a pair of ids. In order, pairs go by part, then by B id, then by A id."""
+def pair_of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One number for each pair of ids. In order, pairs go by part, then by B id, then by A id."""
     return b % PARTS << 48 | b // PARTS << 24 | a
 
 
@@ -52,86 +54,95 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def spelled(entries: pa.Array, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The joined entries of each run of ``ids``; ``ends`` tells how many ids there are up to the end of each."""
+    if not len(ids):
+        return pa.array([b""] * len(ends), pa.large_binary())
+    _, offsets, data = entries.take(pa.array(ids)).buffers()
+    at = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(at), data])
+
+
+def flat(rows: list[list]) -> tuple[list, np.ndarray]:
+    """All values of lists in a row, and how many each list has."""
+    return list(chain.from_iterable(rows)), np.fromiter(map(len, rows), np.int64, len(rows))
+
+
 class Aligner:
     """Aligns pieces of text, each once, and keeps what is known of up to MOST_PIECES of them.
 
     Neither tokenizer joins what a single space between other characters divides, so a text's alignment is that of
-    its pieces in a row.
+    its pieces in a row. New pieces are aligned together, by where the tokens of either side end in all their bytes.
     """
 
     def __init__(self, definition: str, model: bytes):
         tokenizer, alphabet = Tokenizer.from_str(definition), byte_alphabet()
         tokenizer.encode_special_tokens = True
         self.a, self.b = SpacedWords(tokenizer), sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_a = {i: bytes(alphabet[c] for c in entry) for entry, i in tokenizer.get_vocab().items() if alphabet.keys() >= set(entry)}
+        vocabulary = tokenizer.get_vocab()
+        bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for entry, i in vocabulary.items():
+            if alphabet.keys() >= set(entry):
+                bytes_a[i] = bytes(alphabet[c] for c in entry)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        bytes_b = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        self.entries = [pa.array(entries, pa.large_binary()) for entries in (bytes_a, bytes_b)]
+        self.widths = [np.array([len(entry) for entry in entries]) for entries in (bytes_a, bytes_b)]
+        # An id is written with what follows it: another of its side, the other side, or the next group.
+        self.ids = max(len(bytes_a), len(bytes_b))
+        self.written = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(self.ids)], pa.large_binary())
         self.clear()
 
     def clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.groups: list[str] = []
         self.counts = np.zeros((0, 5), np.int64)  # A tokens, B tokens, groups, links, and whether its bytes differ
         self.first, self.pairs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.first_id, self.groups = np.zeros(0, np.int64), np.zeros(0, np.int32)  # places in ``written``
 
     def learn(self, pieces: list[str]) -> None:
         """Align new pieces, with a space before each."""
-        found_a = self.a(pieces)
-        found_b = self.b.encode(pieces, num_threads=1)  # puts the space there by itself
-        counts, groups, pairs = [], [], []
-        for piece, a, b in zip(pieces, found_a, found_b, strict=True):
-            raw = (" " + piece).encode("utf-8", "replace")
-            if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
-                counts.append((0, 0, 0, 0, 1))
-                groups.append("")
-                continue
-            n_groups = links = i = j = first_a = first_b = 0
-            end_a, end_b = len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
-            text = []
-            while True:  # each step is a stretch of bytes within one token of either side: a link
-                pairs.append(pair_of(a[i], b[j]))
-                links += 1
-                low, high = end_a <= end_b, end_b <= end_a
-                if low and high:
-                    text.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
-                    n_groups, first_a, first_b = n_groups + 1, i + 1, j + 1
-                    if first_a == len(a):
-                        break
-                if low:
-                    i += 1
-                    end_a += len(self.bytes_a[a[i]])
-                if high:
-                    j += 1
-                    end_b += len(self.bytes_b[b[j]])
-            counts.append((len(a), len(b), n_groups, links, 0))
-            groups.append(";".join(text))
-        self.number.update(zip(pieces, range(len(self.groups), len(self.groups) + len(pieces)), strict=True))
-        self.groups += groups
-        new = np.array(counts, np.int64).reshape(-1, 5)
+        raw = pa.array([(" " + piece).encode("utf-8", "replace") for piece in pieces], pa.large_binary())
+        found = [flat(self.a(pieces)), flat(self.b.encode(pieces, num_threads=1))]  # side B puts the space there by itself
+        found = [(np.array(ids, np.int64), sizes) for ids, sizes in found]
+        same = np.ones(len(pieces), bool)
+        for (ids, sizes), entries in zip(found, self.entries, strict=True):
+            same &= pc.equal(spelled(entries, ids, np.cumsum(sizes)), raw).to_numpy(zero_copy_only=False)
+        a, b = (ids[np.repeat(same, sizes)] for ids, sizes in found)
+        end_a, end_b = np.cumsum(self.widths[0][a]), np.cumsum(self.widths[1][b])
+        ends = np.union1d(end_a, end_b)  # each stretch of bytes up to one of them lies within one token of either side: a link
+        i, j = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+        closing = ends[end_a[i] == end_b[j]]
+        group_a, group_b = np.searchsorted(closing, end_a), np.searchsorted(closing, end_b)
+        groups = np.zeros(len(a) + len(b), np.int32)
+        groups[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + self.ids * (end_a == closing[group_a])
+        groups[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = b + 2 * self.ids * (end_b == closing[group_b])
+        piece_ends = np.cumsum(pc.binary_length(raw).to_numpy() * same)
+        inside = [np.diff(np.searchsorted(places, piece_ends, "right"), prepend=0) for places in (closing, ends)]
+        new = np.stack([*(sizes * same for _, sizes in found), *inside, ~same], axis=1)
+        self.number.update(zip(pieces, range(len(self.counts), len(self.counts) + len(pieces)), strict=True))
         self.first = np.concatenate([self.first, len(self.pairs) + np.cumsum(new[:, 3]) - new[:, 3]])
-        self.counts, self.pairs = np.concatenate([self.counts, new]), np.concatenate([self.pairs, np.array(pairs, np.int64)])
+        tokens = new[:, 0] + new[:, 1]
+        self.first_id = np.concatenate([self.first_id, len(self.groups) + np.cumsum(tokens) - tokens])
+        self.counts, self.groups = np.concatenate([self.counts, new]), np.concatenate([self.groups, groups])
+        self.pairs = np.concatenate([self.pairs, pair_of(a[i], b[j])])
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         """Counts of each text (A tokens, B tokens, groups, links), checksum of its groups, and the text and pair of every link."""
         if len(self.number) > MOST_PIECES:
             self.clear()
-        split = [CUT.split(t) if t else [] for t in texts]
-        new = [p for p in dict.fromkeys(p for pieces in split for p in pieces) if p not in self.number]
+        pieces, sizes = flat([CUT.split(t) if t else [] for t in texts])
+        new = [p for p in dict.fromkeys(pieces) if p not in self.number]
         if new:
             self.learn(new)
-        counts, sums, owners, links = np.zeros((len(texts), 4), np.int64), [], [], []
-        for i, pieces in enumerate(split):
-            numbers = list(map(self.number.__getitem__, pieces))
-            found = self.counts[numbers].sum(0) if numbers else np.array([0, 0, 0, 0, 1])
-            if found[4]:
-                sums.append("")
-                continue
-            counts[i] = found[:4]
-            sums.append(hashlib.sha256(";".join(map(self.groups.__getitem__, numbers)).encode()).hexdigest())
-            links.append(self.pairs[ragged(self.first[numbers], self.counts[numbers, 3])])
-            owners.append(np.full(len(links[-1]), i))
-        none = np.zeros(0, np.int64)
-        return counts, sums, np.concatenate([none, *owners]), np.concatenate([none, *links])
+        numbers = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
+        up_to = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(self.counts[numbers], axis=0)])
+        counts = np.diff(up_to[np.cumsum(sizes)], axis=0, prepend=up_to[:1])
+        same = (sizes > 0) & (counts[:, 4] == 0)
+        counts, numbers = counts[:, :4] * same[:, None], numbers[np.repeat(same, sizes)]
+        tokens = self.counts[numbers, 0] + self.counts[numbers, 1]
+        groups = spelled(self.written, self.groups[ragged(self.first_id[numbers], tokens)], np.cumsum(counts[:, 0] + counts[:, 1]))
+        sums = [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in groups.to_pylist()]
+        return counts, sums, np.repeat(np.arange(len(texts)), counts[:, 3]), self.pairs[ragged(self.first[numbers], self.counts[numbers, 3])]
 
 
 def packed(*columns: np.ndarray) -> bytes:

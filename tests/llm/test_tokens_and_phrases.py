@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import re
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -133,6 +135,20 @@ def test_alignment_equals_plain_version(spark, documents, texts, monkeypatch):
     assert alignment.align_tokens(documents.where("text = ''"), BYTE_LEVEL, PIECES).collect()[0].count_sum == 0
 
 
+def test_new_pieces_are_aligned_together():
+    """Python's work for a new piece is a few calls, not some for each of its tokens."""
+    align = alignment.Aligner(Path(BYTE_LEVEL).read_text(encoding="utf-8"), Path(PIECES).read_bytes())
+    rng, calls = random.Random(2), Counter()
+    pieces = ["".join(rng.choices("abcdeilnorst", k=30)) for _ in range(2000)]
+    sys.setprofile(lambda frame, event, what: calls.update([event]))
+    try:
+        align.learn(pieces)
+    finally:
+        sys.setprofile(None)
+    assert align.counts[:, 0].sum() > 8 * len(pieces)
+    assert calls["call"] + calls["c_call"] < 15 * len(pieces)
+
+
 def test_runs_are_merged_in_order(monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK", 50)
     rng, total, runs = np.random.default_rng(4), Counter(), []
