@@ -25,7 +25,8 @@ from mastery.llm.tables import intermediates_removed, kept
 
 NODE = 64
 BITS = 1024
-BRIEF = 4 * BITS  # the longest bitmap in a tree, which holds a document once for each of its roots
+BRIEF = 4 * BITS  # longer bitmaps are halved in a tree, which holds a document once for each of its roots
+SIZE_STEPS = 4  # classes of set sizes from one power of two to the next
 BLOCK_TOKENS = 1 << 18
 COMMON_SHARE = 100  # a shingle in more than one of so many documents in a row counts as common
 MOST_COMMON = 100_000
@@ -43,6 +44,14 @@ def folded(bits: bytes, size: int = BITS // 8) -> np.ndarray:
     return np.bitwise_or.reduce(np.frombuffer(bits, np.uint8).reshape(-1, size))
 
 
+def brief(bits: bytes) -> bytes:
+    """A bitmap as trees hold it: beyond BRIEF bits it is halved, to one bit or more for each token.
+
+    With fewer bits than tokens, most would be set in any large set, and unrelated ones would look alike.
+    """
+    return folded(bits, max(min(len(bits), BRIEF // 8), len(bits) // 2)).tobytes()
+
+
 def may_link(size_a: np.ndarray, size_b: np.ndarray, overlap: np.ndarray, similarity: int) -> np.ndarray:
     """Whether sets of these sizes that share at most ``overlap`` tokens can be similar enough."""
     overlap = np.minimum(overlap, np.minimum(size_a, size_b))
@@ -86,7 +95,7 @@ def common_shingles(documents: DataFrame, shingle_words: int) -> np.ndarray:
 def signatures(documents: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """Per document: set size n, a key of the whole set, its bitmap, and the first tokens in the common order.
 
-    ``brief`` is the bitmap brought down to BRIEF bits, ``longer`` the whole one where it has more, and
+    ``brief`` is the bitmap as trees hold it, ``longer`` the whole one where it has more bits, and
     ``beyond`` the number of tokens that the set has beyond the bits of its shortest bitmap.
     """
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, shingle_words))
@@ -109,8 +118,8 @@ def signatures(documents: DataFrame, shingle_words: int, similarity: int) -> Dat
                         first = tokens[:prefix]
                     bits = bitmap(tokens).tobytes()
                     beyond = n - int(np.bitwise_count(folded(bits)).sum(dtype=np.int64))
-                    brief = folded(bits, min(len(bits), BRIEF // 8)).tobytes()
-                    out.append((doc_id, n, key, beyond, brief, bits if len(bits) > len(brief) else None, first.tobytes()))
+                    short = brief(bits)
+                    out.append((doc_id, n, key, beyond, short, bits if len(bits) > len(short) else None, first.tobytes()))
                 yield pd.DataFrame(out, columns=["doc_id", "n", "key", "beyond", "brief", "longer", "first"])
 
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -190,7 +199,7 @@ CHILD = ["id", "low", "high", "least", "reach", "beyond"]
 
 
 def tree_level(rows: DataFrame) -> DataFrame:
-    """Nodes of up to NODE children with one root, those of like component and size together.
+    """Nodes of up to NODE children with one root, those of like size and, among these, of one component together.
 
     ``rows`` are the children, documents or nodes of the level below: root, id, the range of components
     (low, high), the least set size, the largest that a partner may have (reach), bitmap, and the most tokens that any set has beyond its bits. A node has
@@ -214,7 +223,8 @@ def tree_level(rows: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["root", *CHILD, "bits", "children", "maps"])
 
     columns = f"root long, {', '.join(f'{c} long' for c in CHILD)}, bits binary, children binary, maps array<binary>"
-    placed = rows.select("root", *CHILD, "bits").repartitionByRange("root", "low", "least", "id").sortWithinPartitions("root", "low", "least", "id")
+    order = ["root", F.floor(F.log2("least") * SIZE_STEPS), "low", "least", "id"]
+    placed = rows.select("root", *CHILD, "bits").repartitionByRange(*order).sortWithinPartitions(*order)
     return kept(placed.mapInPandas(build, columns), "tree-nodes")
 
 
@@ -351,8 +361,8 @@ def links_within(families: DataFrame, documents: DataFrame, shingle_words: int,
         placed = families.join(whole_sets(documents, families.select("id"), shingle_words), "id").select("family", "id", "component", "n", "tokens")
         placed = placed.repartitionByRange("family", "n", "id").sortWithinPartitions("family", "n", "id")
         blocks = kept(placed.mapInPandas(build, "family long, id long, least long, most long, ids array<long>, components array<long>, sets array<binary>"), "family-blocks")
-    brief = blocks.select("family", "id", "least", "most")
-    pairs = brief.join(brief.select("family", *[F.col(c).alias(f"o_{c}") for c in ("id", "least", "most")]), "family")
+    ranges = blocks.select("family", "id", "least", "most")
+    pairs = ranges.join(ranges.select("family", *[F.col(c).alias(f"o_{c}") for c in ("id", "least", "most")]), "family")
     pairs = pairs.where((F.col("id") < F.col("o_id")) & (100 * F.col("most") >= similarity * F.col("o_least")) & (100 * F.col("o_most") >= similarity * F.col("least")))
     pairs = kept(pairs.select("id", "o_id"), "block-pairs")
     full = blocks.select("id", "ids", "components", "sets")

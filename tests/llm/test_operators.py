@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mastery.llm import hashing, language, nearest, personal_data, sharding, tables, toxicity
 from mastery.llm.grouping import components, first_partners
-from mastery.llm.jaccard_join import bitmap, link_near_duplicates, traverse
+from mastery.llm.jaccard_join import bits_allow, bitmap, link_near_duplicates, signatures, traverse
 from mastery.llm.language import identify_languages
 from mastery.llm.mixing import apportion, mix_sources, mixed_documents
 from mastery.llm.nearest import nearest_vectors
@@ -85,6 +85,15 @@ def test_a_tree_with_inner_nodes_loses_no_link(spark):
     assert {tuple(r) for r in traverse(documents, 80).collect()} == copies
 
 
+def test_bitmaps_in_trees_tell_large_unrelated_sets_apart(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(str(rng.randrange(10**6)) for _ in range(n))) for i, n in enumerate([6500, 8100, 8200, 17000, 17100])]
+    signed = signatures(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    for a, b in itertools.combinations(signed, 2):
+        assert not bits_allow(a.n, a.brief, b.n, b.brief, 80)
+        assert bits_allow(a.n, a.brief, a.n, a.brief, 80)
+
+
 def test_repeated_passages(documents, texts, none):
     spans = kept(find_repeated_passages(documents), "test-spans")
     found = {(r.doc_id, r.copy_of): texts[r.doc_id][r.start : r.end] for r in spans.collect()}
