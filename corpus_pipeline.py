@@ -19,7 +19,7 @@ from mastery.llm.language import language_labeller
 from mastery.llm.mixing import mixed_documents
 from mastery.llm.packing import pack_documents
 from mastery.llm.personal_data import redact_personal_data
-from mastery.llm.tables import intermediates_removed, kept, read_table, with_row_keys
+from mastery.llm.tables import intermediates_removed, joined_in_place, kept, read_table, with_row_keys
 
 # Below this mean probability of its best language a text counts as none of those known.
 LEAST_CERTAIN = 0.4
@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         # A row without an id stays only where none of its group has one.
         first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
         stays = kept(placed.groupBy("component_id").agg(first).select(F.col("first.row").alias("__row")), "rows-that-stay")
-    return rows.join(stays, "__row", "left_semi").drop("__row")
+    return joined_in_place(rows, stays, "__row").drop("__row")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastery.llm.tables import WORD, kept, with_row_keys
+from mastery.llm.tables import WORD, joined_in_place, kept, with_row_keys
 
 BUCKET_BITS = 10
 LEAST_BLOCKS = 8  # that the smallest target has in every shard, as long as blocks can be cut so small
@@ -139,5 +139,5 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     shares = mix_sources(rows, carry=("__row",), **options).where("taken > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     copies = shares.select("__row", copies.alias("__copies")).where("__copies > 0")
-    repeated = rows.join(copies, "__row").drop("__row")
+    repeated = joined_in_place(rows, copies, "__row").drop("__row")
     return repeated.withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies")

@@ -383,6 +383,31 @@ def test_stages_keep_rows_with_null_and_repeated_ids(spark):
     assert run("packing", docs).groupBy("doc_id").agg(F.sum("length")).count() == 3
 
 
+@pytest.mark.parametrize("stage", ["near duplicates", "mixing"])
+def test_texts_stay_where_they_are_when_rows_are_chosen(spark, stage):
+    """With any table too large to be sent whole, the choice of rows still comes to the texts."""
+    rng = random.Random(15)
+    rows = [(i, prose(rng, 64), "en", "s", 0) for i in range(20)]
+    docs = kept(spark.createDataFrame([*rows, (20, rows[0][1], "en", "s", 0)], "doc_id long, text string, lang string, source string, n_chars long"), "test-rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+        assert chosen.columns == docs.columns and chosen.count() == (20 if stage == "near duplicates" else 21)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"\w+Join", plan)[0] == "BroadcastHashJoin"
+
+
+def test_rows_are_joined_in_place_by_their_keys(spark):
+    rows = tables.with_row_keys(spark.range(0, 100_000, 1, 2), "row", "test-rows")
+    found = rows.where("id % 7 != 3").select("row", (F.col("id") % 3).alias("part"))
+    joined = tables.joined_in_place(rows, found, "row")
+    assert joined.columns == ["id", "row", "part"] and joined.exceptAll(rows.join(found, "row").select(joined.columns)).isEmpty()
+    assert joined.count() == found.count()
+
+
 def test_the_pipeline_leaves_only_stage_outputs(spark, tmp_path, monkeypatch):
     rng = random.Random(14)
     rows = [(i, prose(rng, 300), "en", "s", 0) for i in range(30)]
