@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +43,19 @@ class PieceIds:
     def of(self, pieces: pa.Array, ends: np.ndarray) -> list[np.ndarray]:
         """The ids of each run of pieces; ``ends`` tells how many pieces there are up to the end of each."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)  # several times faster than to_pylist
         if len(self.number) > self.most:
             self._clear()
-        new = [p for p in distinct if p not in self.number]
-        if new:
+        number = np.fromiter(map(self.number.get, distinct, repeat(-1)), np.int64, len(distinct))
+        is_new = number < 0
+        if is_new.any():
+            new = distinct[is_new].tolist()
+            number[is_new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
             ids, sizes = self.encode(new)
-            self.number.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
+            self.number.update(zip(new, number[is_new].tolist(), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
-        at = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        at = number[coded.indices.to_numpy()]
         sizes = self.sizes[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[at] - before[:-1], sizes) + np.arange(before[-1])]

@@ -10,11 +10,12 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from mastery.llm import alignment, phrases, token_files
+from mastery.llm import alignment, phrases, piece_ids, token_files
 from mastery.llm.byte_level import byte_alphabet
 from mastery.llm.tables import kept
 
@@ -213,3 +214,28 @@ def test_new_pieces_are_tokenized_together():
     text = "First " + " ".join(f"{a}{b}#1" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop")
     assert ids.of([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     assert len(given) == 2  # the word without a space before it, and all others
+
+
+def test_each_distinct_piece_is_looked_up_once():
+    looked_up = []
+
+    class Watched(dict):
+        def get(self, piece, default=None):
+            looked_up.append(piece)
+            return super().get(piece, default)
+
+        def __getitem__(self, piece):
+            looked_up.append(piece)
+            return super().__getitem__(piece)
+
+        def __contains__(self, piece):
+            looked_up.append(piece)
+            return super().__contains__(piece)
+
+    known = piece_ids.PieceIds(lambda pieces: (np.array([ord(c) for p in pieces for c in p], np.uint32), np.array([len(p) for p in pieces])), 100)
+    known.number = Watched()
+    for pieces in (["ab", "c", "ab"], ["c", "", "de", "ab"]):
+        looked_up.clear()
+        ids = known.of(pa.array(pieces, pa.large_string()), np.array([1, len(pieces)]))
+        assert ["".join(map(chr, run)) for run in ids] == [pieces[0], "".join(pieces[1:])]
+        assert sorted(looked_up) == sorted(set(pieces))
